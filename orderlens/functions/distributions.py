@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BETA = "org.apache.commons.math3.special.Beta"
@@ -77,23 +77,26 @@ def _student_t_pdf(t: Column, df: Column) -> Column:
     return F.exp(log_norm - (df + 1.0) / 2.0 * F.log1p(t * t / df))
 
 
-def student_t_quantile(p: float, df: Column, newton_steps: int = 3) -> Column:
-    """Quantile of Student's t for a literal probability p > 0.5 and a column of degrees of freedom.
+def with_student_t_quantile(frame: DataFrame, p: float, dof: str, out: str, newton_steps: int = 3) -> DataFrame:
+    """Add column ``out``: the p-quantile (p > 0.5) of Student's t with ``dof`` degrees of freedom.
 
     Starts from the Cornish-Fisher expansion around the normal quantile, then
-    refines with Newton steps on the exact CDF.
+    refines with Newton steps on the exact CDF.  Each step is its own
+    projection over the previous estimate, so the expression stays small.
     """
-    df = _d(df)
+    df = _d(F.col(dof))
     z = normal_quantile(p)
     z3, z5, z7, z9 = z**3, z**5, z**7, z**9
-    t = (
+    start = (
         z
         + (z3 + z) / (4.0 * df)
         + (5.0 * z5 + 16.0 * z3 + 3.0 * z) / (96.0 * df**2)
         + (3.0 * z7 + 19.0 * z5 + 17.0 * z3 - 15.0 * z) / (384.0 * df**3)
         + (79.0 * z9 + 776.0 * z7 + 1482.0 * z5 - 1920.0 * z3 - 945.0 * z) / (92160.0 * df**4)
     )
+    frame = frame.withColumn(out, F.when(df > 0, start))
     for _ in range(newton_steps):
+        t = F.col(out)
         cdf = 1.0 - student_t_sf(t, df)
-        t = t - (cdf - p) / _student_t_pdf(t, df)
-    return F.when(df > 0, t)
+        frame = frame.withColumn(out, t - (cdf - p) / _student_t_pdf(t, df))
+    return frame

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import cleaning, kpis, master
+from orderlens.plans import cleaning, explore, kpis, master, quality, stats
 from orderlens.sources.load import RawSource
 
 
@@ -131,3 +131,256 @@ def dashboard_dataset(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every order with its month's delivered-order benchmarks."""
     t = tables(spark, input_dir)
     return kpis.dashboard_dataset(t.master, kpis.kpi_monthly(t.delivered))
+
+
+# --- data quality --------------------------------------------------------------
+
+
+def table_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows, columns, null cells and duplicate rows of each raw table."""
+    return quality.table_profile(source(spark, input_dir))
+
+
+def schema_listing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ordered columns and types of each raw table."""
+    return quality.schema_listing(source(spark, input_dir))
+
+
+def missing_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Positive null counts per raw table and column."""
+    return quality.missing_counts(source(spark, input_dir))
+
+
+def missing_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Null counts and percentages of raw orders, reviews and products."""
+    return quality.missing_summary(source(spark, input_dir))
+
+
+def status_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Loaded orders per status."""
+    return quality.status_distribution(source(spark, input_dir))
+
+
+def status_when_undelivered(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw orders without a delivery date, per stored status."""
+    return quality.status_when_undelivered(source(spark, input_dir))
+
+
+def join_risk(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Join fan-out risk of the order-keyed raw tables."""
+    return quality.join_risk(source(spark, input_dir))
+
+
+def quality_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Key null counts after the load rule."""
+    return quality.quality_snapshot(source(spark, input_dir))
+
+
+def output_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows and columns of each output table of the batch job."""
+    return quality.output_manifest(tables(spark, input_dir))
+
+
+def master_grain_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One-row-per-order check of the master."""
+    return quality.master_grain_check(tables(spark, input_dir).master)
+
+
+def key_field_nulls(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Null counts of the key analysis fields of the master."""
+    return quality.key_field_nulls(tables(spark, input_dir).master)
+
+
+def post_etl_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sanity metrics of the built master."""
+    return quality.post_etl_metrics(tables(spark, input_dir).master)
+
+
+def run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Long form of the batch job's run summary."""
+    return quality.run_summary(tables(spark, input_dir))
+
+
+# --- exploration ------------------------------------------------------------------
+
+
+def _delivered(spark: SparkSession, input_dir: str) -> DataFrame:
+    return tables(spark, input_dir).delivered
+
+
+def date_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Size and purchase-date range of delivered orders."""
+    return explore.date_coverage(_delivered(spark, input_dir))
+
+
+def describe_numeric(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summary statistics of six order measures with exact quartiles."""
+    return explore.describe_numeric(_delivered(spark, input_dir))
+
+
+def describe_numeric_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summary statistics of six order measures with approximate quartiles."""
+    return explore.describe_numeric_approx(_delivered(spark, input_dir))
+
+
+def iqr_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Interquartile-range outliers of four order measures."""
+    return explore.iqr_outliers(_delivered(spark, input_dir))
+
+
+def monthly_volume(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delivered orders per purchase month."""
+    return explore.monthly_volume(_delivered(spark, input_dir))
+
+
+def peak_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The busiest purchase month."""
+    return explore.peak_month(_delivered(spark, input_dir))
+
+
+def order_value_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Histogram of capped order values."""
+    return explore.order_value_histogram(_delivered(spark, input_dir))
+
+
+def order_value_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Box-plot statistics of capped order values."""
+    return explore.order_value_box_stats(_delivered(spark, input_dir))
+
+
+def order_value_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Median, mean and large orders."""
+    return explore.order_value_summary(_delivered(spark, input_dir))
+
+
+def order_value_quantiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate percentiles of order value."""
+    return explore.order_value_quantiles_approx(_delivered(spark, input_dir))
+
+
+def delivery_days_quantiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate quantiles of delivery days."""
+    return explore.delivery_days_quantiles_approx(_delivered(spark, input_dir))
+
+
+def top_categories(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The fifteen highest-revenue categories."""
+    return explore.top_categories(_delivered(spark, input_dir))
+
+
+def top_states(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The twelve busiest customer states."""
+    return explore.top_states(_delivered(spark, input_dir))
+
+
+def state_share(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Share of delivered orders from one customer state (default 'SP')."""
+    return explore.state_share(_delivered(spark, input_dir))
+
+
+def delivery_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Histogram of capped delivery days."""
+    return explore.delivery_histogram(_delivered(spark, input_dir))
+
+
+def delivery_sla(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Late and fast deliveries."""
+    return explore.delivery_sla(_delivered(spark, input_dir))
+
+
+def review_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders per review score."""
+    return explore.review_distribution(_delivered(spark, input_dir))
+
+
+def review_by_top_states(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mean score in the ten busiest states."""
+    return explore.review_by_top_states(_delivered(spark, input_dir))
+
+
+def review_histogram_by_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score histograms of on-time and late orders."""
+    return explore.review_histogram_by_lateness(_delivered(spark, input_dir))
+
+
+def review_gap_by_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mean score of on-time versus late orders."""
+    return explore.review_gap_by_lateness(_delivered(spark, input_dir))
+
+
+def payment_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders and mean value per payment type."""
+    return explore.payment_summary(_delivered(spark, input_dir))
+
+
+def weekday_volume(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders per purchase weekday."""
+    return explore.weekday_volume(_delivered(spark, input_dir))
+
+
+def weekend_share(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Share of weekend orders."""
+    return explore.weekend_share(_delivered(spark, input_dir))
+
+
+def worst_late_states(spark: SparkSession, input_dir: str) -> DataFrame:
+    """States with the highest late-delivery rate."""
+    return explore.worst_late_states(_delivered(spark, input_dir))
+
+
+# --- statistics -----------------------------------------------------------------
+
+
+def correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pairwise correlations of nine order measures."""
+    return stats.correlation_matrix(_delivered(spark, input_dir))
+
+
+def ranked_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Correlations with review score and delivery days, ranked."""
+    return stats.ranked_correlations(_delivered(spark, input_dir))
+
+
+def welch_t_test(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One-sided Welch test of on-time versus late review scores."""
+    return stats.welch_t_test(_delivered(spark, input_dir))
+
+
+def cohens_d(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Effect size of the lateness score gap."""
+    return stats.cohens_d(_delivered(spark, input_dir))
+
+
+def anova_payment_value(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One-way ANOVA of order value across payment types."""
+    return stats.anova_oneway(_delivered(spark, input_dir))
+
+
+def payment_value_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mean, median and count of order value per payment type."""
+    return stats.payment_value_stats(_delivered(spark, input_dir))
+
+
+def kruskal_wallis_categories(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Kruskal-Wallis test of review scores across the top categories."""
+    return stats.kruskal_wallis(_delivered(spark, input_dir))
+
+
+def category_review_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Median, mean and count of review score in the top categories."""
+    return stats.category_review_stats(_delivered(spark, input_dir))
+
+
+def ols_coefficients(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delivery-days regression coefficients."""
+    return stats.ols_coefficients(_delivered(spark, input_dir))
+
+
+def ols_fit_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delivery-days regression goodness of fit."""
+    return stats.ols_fit_stats(_delivered(spark, input_dir))
+
+
+def ols_diagnostics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delivery-days regression residual diagnostics."""
+    return stats.ols_diagnostics(_delivered(spark, input_dir))
