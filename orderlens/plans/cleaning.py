@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.quantiles import qname, quantile_row
-from orderlens.operators.rollups import attach_scalars, mode_of
+from orderlens.operators.rollups import mode_of
 from orderlens.sources.load import RawSource
 from orderlens.sources.schemas import (
     CATEGORY_NAMES,
@@ -70,9 +70,11 @@ def build_clean_products(products: DataFrame, category_names: DataFrame) -> Data
     for m in PRODUCT_MEASURES:
         missing = missing | F.col(m).isNull()
     flagged = translated.withColumn("product_has_missing_metadata", F.when(missing, 1).otherwise(0).cast("int"))
+    # Each median is a scalar subquery: computed once (the optimizer merges the
+    # seven into one job) and pruned away entirely when no measure is used.
     medians = quantile_row(products, list(PRODUCT_MEASURES), [0.5])
-    imputed = attach_scalars(flagged, medians).withColumns(
-        {m: F.coalesce(F.col(m), F.col(qname(m, 0.5))) for m in PRODUCT_MEASURES}
+    imputed = flagged.withColumns(
+        {m: F.coalesce(F.col(m), medians.select(qname(m, 0.5)).scalar()) for m in PRODUCT_MEASURES}
     )
     return imputed.select(
         "product_id",

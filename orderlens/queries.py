@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import cleaning, explore, kpis, master, quality, stats
+from orderlens.plans import cleaning, explore, jobs, kpis, master, quality, stats
+from orderlens.session import job_dir
+from orderlens.streaming import monthly_kpis
 from orderlens.sources.load import RawSource
 
 
@@ -384,3 +386,44 @@ def ols_fit_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 def ols_diagnostics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Delivery-days regression residual diagnostics."""
     return stats.ols_diagnostics(_delivered(spark, input_dir))
+
+
+# --- jobs ---------------------------------------------------------------------------
+
+
+def etl_run(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run the batch job on ``input_dir`` into the shared job folder; one row per written table."""
+    return jobs.etl_run(spark, input_dir, job_dir(spark, "etl_run", input_dir))
+
+
+def kpi_export(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run the dashboard export on ``input_dir`` into the shared job folder; one row per written table."""
+    return jobs.kpi_export(spark, job_dir(spark, "kpi_export", input_dir), input_dir=input_dir)
+
+
+def raw_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Audit figures of the raw tables, as one long table."""
+    return jobs.raw_audit(source(spark, input_dir))
+
+
+def join_validation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Grain and key-null checks of the order master, as one long table."""
+    return jobs.join_validation(tables(spark, input_dir))
+
+
+def eda_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Exploratory figures of delivered orders, as one long table."""
+    return jobs.eda_report(_delivered(spark, input_dir))
+
+
+def stats_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Statistical tests over delivered orders, as one long table."""
+    return jobs.stats_report(_delivered(spark, input_dir))
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def kpi_monthly_stream(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly KPIs maintained incrementally from the streamed fact tables under ``input_dir``."""
+    return monthly_kpis.kpi_monthly_stream(spark, input_dir, job_dir(spark, "kpi_monthly_stream", input_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,18 +30,28 @@ def build_session(app_name: str = "orderlens", master: str | None = None, conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables.
+    """The cluster's shared folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory);
-    raises when neither is set, because a machine-local folder is not visible to
-    every executor.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory), else the SQL warehouse folder, which a cluster shares by
+    design.  Never a machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     return path.rstrip("/")
 
 
+def job_dir(spark: SparkSession, job: str, key: str) -> str:
+    """A stable folder for a job's outputs under the shared folder, one per input location."""
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    return f"{shared_dir(spark)}/orderlens/{job}/{digest}"
+
+
 def new_work_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh, unique folder name under the shared folder (not created here)."""
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
