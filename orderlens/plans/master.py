@@ -8,7 +8,7 @@ planner joins them to the orders without shuffling them again.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -222,59 +222,63 @@ def build_order_master(
     return derive_order_features(with_customer).select(*MASTER_COLUMNS)
 
 
-@dataclass(frozen=True)
 class MarketplaceTables:
-    """All intermediate tables of the batch job, built lazily from one raw source."""
+    """All intermediate tables of the batch job, built lazily from one raw source.
 
-    src: RawSource
+    Each plan is built once per instance and reused (DataFrames are immutable
+    plans; nothing is cached or executed here).
+    """
+
+    def __init__(self, src: RawSource):
+        self.src = src
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
         return self.src.loaded(ORDERS)
 
-    @property
+    @cached_property
     def geo_lookup(self) -> DataFrame:
         return cleaning.build_geolocation_lookup(self.src.loaded(GEOLOCATION))
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         return cleaning.clean_products(self.src)
 
-    @property
+    @cached_property
     def sellers(self) -> DataFrame:
         return cleaning.build_clean_sellers(self.src.loaded("sellers"), self.geo_lookup)
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         return cleaning.build_clean_customers(self.src.loaded(CUSTOMERS), self.geo_lookup)
 
-    @property
+    @cached_property
     def reviews(self) -> DataFrame:
         return cleaning.build_clean_reviews(self.src.loaded(REVIEWS))
 
-    @property
+    @cached_property
     def item_fact(self) -> DataFrame:
         return build_order_items_fact(self.src.loaded(ORDER_ITEMS), self.products, self.sellers)
 
-    @property
+    @cached_property
     def items_rollup(self) -> DataFrame:
         return aggregate_order_items(self.item_fact)
 
-    @property
+    @cached_property
     def payments_rollup(self) -> DataFrame:
         return aggregate_payments(self.src.loaded(PAYMENTS))
 
-    @property
+    @cached_property
     def reviews_rollup(self) -> DataFrame:
         return aggregate_reviews(self.reviews)
 
-    @property
+    @cached_property
     def master(self) -> DataFrame:
         return build_order_master(
             self.orders, self.customers, self.items_rollup, self.payments_rollup, self.reviews_rollup
         )
 
-    @property
+    @cached_property
     def delivered(self) -> DataFrame:
         return delivered_orders(self.master)
 

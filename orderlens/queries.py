@@ -19,8 +19,15 @@ def source(spark: SparkSession, input_dir: str) -> RawSource:
     return RawSource(spark, input_dir)
 
 
+_PLANS: dict[tuple[SparkSession, str], master.MarketplaceTables] = {}
+
+
 def tables(spark: SparkSession, input_dir: str) -> master.MarketplaceTables:
-    return master.MarketplaceTables(source(spark, input_dir))
+    """The table plans of one input folder, built once per session and reused by every query."""
+    key = (spark, input_dir)
+    if key not in _PLANS:
+        _PLANS[key] = master.MarketplaceTables(source(spark, input_dir))
+    return _PLANS[key]
 
 
 # --- cleaning and the master table -----------------------------------------

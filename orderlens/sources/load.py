@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.text import normalize_name, strip_whitespace
+from orderlens.functions.text import WHITESPACE, normalize_name
 from orderlens.functions.timefmt import parse_timestamp_text
 from orderlens.sources.schemas import DATE_COLUMNS, RAW_SCHEMAS
 
@@ -92,14 +92,21 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``, every character written as a \\u escape."""
+    return "'" + "".join(f"\\u{ord(ch):04x}" for ch in text) + "'"
+
+
+_TRIM_SET = _sql_string(WHITESPACE)
+
+
 def trim_strings(df: DataFrame) -> DataFrame:
-    """Strip outer Unicode whitespace from every string column."""
-    return df.select(
-        *[
-            strip_whitespace(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    """Strip outer Unicode whitespace from every string column (one projection, built as SQL text)."""
+    exprs = [
+        f"trim(BOTH {_TRIM_SET} FROM `{f.name}`) AS `{f.name}`" if isinstance(f.dataType, T.StringType) else f"`{f.name}`"
+        for f in df.schema.fields
+    ]
+    return df.selectExpr(*exprs)
 
 
 def coerce_timestamps(df: DataFrame, columns: Iterable[str]) -> DataFrame:
