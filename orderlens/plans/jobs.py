@@ -42,12 +42,12 @@ USAGE_NOTES = (
 
 
 def _written_counts(
-    spark: SparkSession, base_dir: str, run_id: str, names: Sequence[str], fmt: str = "parquet"
+    spark: SparkSession, base_dir: str, run_id: str, schemas: dict[str, T.StructType], fmt: str = "parquet"
 ) -> DataFrame:
     """(output, rows, columns) of one run's tables, counted from the stored files (lazy)."""
     frames = []
-    for name in names:
-        df = sinks.read_run(spark, f"{base_dir}/{name}", run_id, fmt=fmt)
+    for name, schema in schemas.items():
+        df = sinks.read_run(spark, f"{base_dir}/{name}", run_id, schema=schema, fmt=fmt)
         frames.append(
             df.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("output"), "rows", F.lit(len(df.columns)).cast("long").alias("columns")
@@ -99,16 +99,17 @@ def etl_run(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "pa
     t = MarketplaceTables(RawSource(spark, input_dir))
     out = output_dir.rstrip("/")
     run_id = sinks.new_run_id()
-    sinks.append_run(t.master, f"{out}/orders_master", run_id, fmt)
-    stored_master = sinks.read_run(spark, f"{out}/orders_master", run_id, fmt=fmt)
-    sinks.append_run(delivered_orders(stored_master), f"{out}/delivered_orders_master", run_id, fmt)
+    schemas = {"orders_master": sinks.append_run(t.master, f"{out}/orders_master", run_id, fmt)}
+    stored_master = sinks.read_run(spark, f"{out}/orders_master", run_id, schema=schemas["orders_master"], fmt=fmt)
+    schemas["delivered_orders_master"] = sinks.append_run(
+        delivered_orders(stored_master), f"{out}/delivered_orders_master", run_id, fmt
+    )
     for name, build in ETL_OUTPUTS[2:]:
-        sinks.append_run(build(t), f"{out}/{name}", run_id, fmt)
-    names = [name for name, _ in ETL_OUTPUTS]
-    written = _written_counts(spark, out, run_id, names, fmt)
+        schemas[name] = sinks.append_run(build(t), f"{out}/{name}", run_id, fmt)
+    written = _written_counts(spark, out, run_id, schemas, fmt)
     summary = _run_summary_from_written(t, written)
     sinks.append_run(summary_document(summary).coalesce(1), f"{out}/{SUMMARY_NAME}", run_id, "json")
-    sinks.commit_run(spark, out, run_id, [*names, SUMMARY_NAME])
+    sinks.commit_run(spark, out, run_id, [*schemas, SUMMARY_NAME])
     return written
 
 
@@ -158,13 +159,16 @@ def kpi_export(
         "kpi_by_payment_type": kpis.kpi_by_payment_type(delivered),
         "kpi_by_seller_state": kpis.kpi_by_seller_state(delivered),
     }
+    schemas = {}
     for name, df in tables.items():
         # One row per month / category / state / type: a single file each.
-        sinks.append_run(df.coalesce(1), f"{out}/{name}", run_id, fmt)
-    stored_monthly = sinks.read_run(spark, f"{out}/kpi_monthly", run_id, fmt=fmt)
-    sinks.append_run(kpis.dashboard_dataset(master, stored_monthly), f"{out}/dashboard_dataset", run_id, fmt)
+        schemas[name] = sinks.append_run(df.coalesce(1), f"{out}/{name}", run_id, fmt)
+    stored_monthly = sinks.read_run(spark, f"{out}/kpi_monthly", run_id, schema=schemas["kpi_monthly"], fmt=fmt)
+    schemas["dashboard_dataset"] = sinks.append_run(
+        kpis.dashboard_dataset(master, stored_monthly), f"{out}/dashboard_dataset", run_id, fmt
+    )
     sinks.commit_run(spark, out, run_id, KPI_OUTPUTS)
-    return _written_counts(spark, out, run_id, KPI_OUTPUTS, fmt)
+    return _written_counts(spark, out, run_id, schemas, fmt)
 
 
 # --- report jobs: every figure as one long table --------------------------------

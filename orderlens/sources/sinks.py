@@ -36,13 +36,18 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def append_run(df: DataFrame, path: str, run_id: str, fmt: str = "parquet") -> None:
-    """Write ``df`` as the ``run_id`` partition of the table at ``path`` (append only)."""
+def append_run(df: DataFrame, path: str, run_id: str, fmt: str = "parquet") -> T.StructType:
+    """Write ``df`` as the ``run_id`` partition of the table at ``path`` (append only).
+
+    Returns the written schema: an empty result writes no partition files, so
+    readers of that run must be given the schema instead of inferring it.
+    """
     writer = df.withColumn(RUN_COLUMN, F.lit(run_id)).write.mode("append").partitionBy(RUN_COLUMN)
     if fmt == "csv":
         writer = writer.option("header", True).option("escape", '"')
         writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     writer.format(fmt).save(path)
+    return df.schema
 
 
 def commit_run(spark: SparkSession, base_dir: str, run_id: str, outputs: Sequence[str]) -> None:
