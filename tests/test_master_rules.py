@@ -21,7 +21,7 @@ def _write(folder, table, rows):
 @pytest.fixture(scope="module")
 def tiny(tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("tiny"))
-    # Made-up orders: o1 delivered on the promised day, o2 one second late,
+    # Made-up marketplace rows for the test. Orders: o1 delivered on the promised day, o2 one second late,
     # o3 delivered without items or payments, o4 canceled.
     _write(folder, "shop_orders", [
         {"order_id": "o1", "customer_id": "c1", "order_status": "delivered", "order_purchase_timestamp": "2024-01-01 10:00:00",
