@@ -229,7 +229,7 @@ def kruskal_wallis(delivered: DataFrame, value: str = "review_score", top: int =
         F.sum("n").cast("double").alias("total_n"),
         F.sum(F.col("R") ** 2 / F.col("n")).alias("sum_r2_n"),
     )
-    t = ranked.agg(F.sum(F.col("t").cast("double") ** 3 - F.col("t")).alias("tie_sum"))
+    t = ties.agg(F.sum(F.col("t").cast("double") ** 3 - F.col("t")).alias("tie_sum"))
     row = g.crossJoin(t)
     N = F.col("total_n")
     h_raw = 12.0 / (N * (N + 1.0)) * F.col("sum_r2_n") - 3.0 * (N + 1.0)
