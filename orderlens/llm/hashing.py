@@ -86,6 +86,14 @@ def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix((total[size:] - total[:n]) * _power(_inverse(_WINDOW_BASE), n))
 
 
+def spans(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the words ``first`` to ``end`` (exclusive) of each span, their number included."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power(_WINDOW_BASE, len(hashes)), out=total[1:])
+    same_place = (total[end] - total[first]) * _power(_inverse(_WINDOW_BASE), len(hashes) + 1)[first]
+    return mix(same_place ^ mix((end - first).astype(np.uint64)))
+
+
 def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of a batch (id, text, ...) with at most CHUNK_BYTES of text, or one text."""
     lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
