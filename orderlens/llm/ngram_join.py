@@ -13,7 +13,7 @@ Two documents link if the Jaccard similarity of their n-gram sets is at least
   exactly.
 
 Only the connected groups are wanted, so not every link is computed.  First each
-group is compared with one hub for each shared n-gram, which already joins most
+group is compared with the hub of each shared n-gram, which already joins most
 copies of a text.  Then only pairs in different components are compared, and for
 each n-gram only pairs with a member outside its largest component.  No link
 between components is missed, and large groups of near copies need no all-pairs
@@ -33,7 +33,8 @@ from orderlens.llm.components import connected
 from orderlens.llm.hashing import LOWER, WORD_BYTES, chunks, hash_words, mix, spans
 from orderlens.llm.tables import Workspace, id_and_text, read_table
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 20
+SLICE = 4096
 BINS = 64
 
 Batches = Iterator[pa.RecordBatch]
@@ -55,17 +56,23 @@ def _lists(values: list[np.ndarray], kind: type) -> pa.ListArray:
 
 
 def _bucket_counts(size: int) -> Callable[[Batches], Batches]:
+    """(slice, n): how many sets of the partition have an n-gram in each hash bucket, in slices of SLICE buckets."""
+
     def run(batches: Batches) -> Batches:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for _, sets in _sets(batch, size):
                 total += np.bincount((np.concatenate([np.empty(0, np.uint64), *sets]) & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
-        bucket = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), pa.array(total[bucket])], names=["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS // SLICE, dtype=np.int32)), _lists([*total.reshape(-1, SLICE)], np.int64)], names=["slice", "n"])
 
     return run
 
 
+def _add_counts(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    total = np.reshape(rows["n"].combine_chunks().flatten().to_numpy(), (-1, SLICE)).sum(axis=0)
+    return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "n": _lists([total], np.int64)})
+
+
 def _signatures(size: int, percent: int, weights: np.ndarray) -> Callable[[Batches], Batches]:
     """(id, n, low, high, prefix, bins): size, 128-bit digest, first n-grams in the global order, histogram."""
 
@@ -103,9 +110,13 @@ class _Join:
         self.space = Workspace(rows.sparkSession, "ngram-join")
 
     def signatures(self) -> DataFrame:
-        counts = self.rows.select("text").mapInArrow(_bucket_counts(self.size), "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+        kind = "slice int, n array<bigint>"
+        counts = self.rows.select("text").mapInArrow(_bucket_counts(self.size), kind)
+        # In two steps, so that a task adds up few partitions' counts however many there are.
+        counts = counts.groupBy("slice", F.spark_partition_id() % 64).applyInArrow(_add_counts, kind).groupBy("slice").applyInArrow(_add_counts, kind)
         weights = np.zeros(BUCKETS, np.int64)
-        weights[counts["bucket"]] = counts["n"]
+        for row in counts.toPandas().itertuples():
+            weights[row.slice * SLICE : (row.slice + 1) * SLICE] = row.n
         schema = f"id {self.id_type}, n bigint, low bigint, high bigint, prefix array<bigint>, bins array<smallint>"
         return self.space.save(self.rows.mapInArrow(_signatures(self.size, self.percent, weights), schema))
 
@@ -143,12 +154,15 @@ def linked_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     sets = job.space.save(sets.withColumn("group", F.xxhash64("prefix", "n")))
     groups = sets.groupBy("group").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.min("id").alias("lead"))
     posts = groups.select("group", "n", F.posexplode("prefix").alias("place", "gram"))
-    shared = posts.groupBy("gram").agg(F.count("*").alias("groups"), F.min(F.struct("group", "n", "place")).alias("hub")).where("groups > 1").drop("groups")
+    shared = posts.groupBy("gram").agg(F.count("*").alias("groups")).where("groups > 1")
     posts = job.space.save(posts.join(shared, "gram"))
+    # The hub of an n-gram is its group with the most widely shared prefix: of copies, the least edited.
+    central = posts.groupBy("group").agg(F.sum("groups").alias("shared"))
+    hubs = posts.join(central, "group").groupBy("gram").agg(F.max(F.struct("shared", "group", "n", "place")).alias("hub"))
 
     # Each group against the hubs of its n-grams, and the members of a group against its first.
     leads = sets.groupBy("group").agg(F.min(F.struct("id", "n", "bins")).alias("lead")).select(F.col("group").alias("hub"), F.col("lead.id").alias("a"), F.col("lead.n").alias("an"), F.col("lead.bins").alias("a_bins"))
-    stars = posts.selectExpr("hub.group AS hub", "group", "hub.n AS an", "n AS bn", "hub.place AS a_place", "place AS b_place").where(job.fits(True)).select("hub", "group").distinct()
+    stars = posts.join(hubs, "gram").selectExpr("hub.group AS hub", "group", "hub.n AS an", "n AS bn", "hub.place AS a_place", "place AS b_place").where(job.fits(True)).select("hub", "group").distinct()
     own = sets.groupBy("group").count().where("count > 1").select(F.col("group").alias("hub"), "group")
     members = sets.select("group", F.col("id").alias("b"), F.col("n").alias("bn"), F.col("bins").alias("b_bins"))
     links = job.linked(stars.unionByName(own).distinct().join(leads, "hub").join(members, "group").where("a <> b").where(job.near()))
@@ -157,7 +171,7 @@ def linked_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     # What is left: pairs in different components.
     sets = job.space.save(sets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
     spread = sets.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    posts = posts.drop("hub").join(spread, "group")
+    posts = posts.drop("groups").join(spread, "group")
     largest = (
         posts.groupBy("gram", "least").agg(F.count("*").alias("groups"), F.max("most").alias("most"))
         .groupBy("gram").agg(F.max_by("least", "groups").alias("main"), F.min("least").alias("lowest"), F.max("most").alias("highest"))
