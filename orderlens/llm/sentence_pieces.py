@@ -81,26 +81,23 @@ class PieceTokenizer(dict):
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
     def compatible(self, left: str, right: str) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) > KEPT_WORDS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merge([*left, *right]) == [left, right]
+        """Whether merging the joined characters gives the two pieces back; at a word's start left is empty."""
+        if len(self.pairs) > KEPT_WORDS:
+            self.pairs.clear()
+        known = self.pairs[left, right] = self.merge([*left, *right]) == ([left, right] if left else [right])
         return known
 
     def pieces(self, word: str) -> list[str]:
         """The pieces of a word; a character in no piece stands for itself."""
-        ending: list[list[str]] = [[] for _ in word]
+        last, done, pairs = [*word], -1, self.pairs
         for end, piece in self.automaton.iter(word):
-            ending[end].append(piece)
-        last: list[str] = []
-        for end, found in enumerate(ending):
-            last.append(word[end])
-            for piece in reversed(found):
-                before = end - len(piece)
-                if len(piece) > 1 and (self.merge([*piece]) == [piece] if before < 0 else self.compatible(last[before], piece)):
-                    last[end] = piece
-                    break
+            size = len(piece)
+            if size == 1 or end == done:
+                continue
+            before = last[end - size] if end >= size else ""
+            known = pairs.get((before, piece))
+            if known or (known is None and self.compatible(before, piece)):
+                last[end], done = piece, end
         out, end = [], len(word) - 1
         while end >= 0:
             out.append(last[end])
