@@ -115,8 +115,9 @@ class _Join:
         # In two steps, so that a task adds up few partitions' counts however many there are.
         counts = counts.groupBy("slice", F.spark_partition_id() % 64).applyInArrow(_add_counts, kind).groupBy("slice").applyInArrow(_add_counts, kind)
         weights = np.zeros(BUCKETS, np.int64)
-        for row in counts.toPandas().itertuples():
-            weights[row.slice * SLICE : (row.slice + 1) * SLICE] = row.n
+        for batch in counts.toArrow().to_batches():
+            for part, n in zip(batch["slice"].to_pylist(), batch["n"]):
+                weights[part * SLICE : (part + 1) * SLICE] = n.values
         schema = f"id {self.id_type}, n bigint, low bigint, high bigint, prefix array<bigint>, bins array<smallint>"
         return self.space.save(self.rows.mapInArrow(_signatures(self.size, self.percent, weights), schema))
 

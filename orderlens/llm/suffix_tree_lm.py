@@ -21,8 +21,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,7 +125,7 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays(columns, names=["depth", "key", "n"])
 
 
-def learn(words: DataFrame, texts: int, min_share: float = 2e-6, min_gain: float = 8.0, weight: float = 2.0) -> SuffixTree:
+def learn(words: DataFrame, texts: int, min_share: float = 1e-5, min_gain: float = 8.0, weight: float = 2.0) -> SuffixTree:
     """Learn a tree from a table (word binary, n) and the number of texts they come from.
 
     A context needs ``min_share`` of all symbols, so there are at most ``1 / min_share`` of each length.
@@ -135,10 +135,10 @@ def learn(words: DataFrame, texts: int, min_share: float = 2e-6, min_gain: float
     contexts = pairs.groupBy("depth", "context").agg(F.sum("n").alias("total"))
     symbols = words.select(F.sum(F.expr("n * (length(word) + 1)"))).first()[0] or 0
     frequent = contexts.where(F.col("total") >= min_share * symbols)
-    found = pairs.join(frequent, ["depth", "context"], "left_semi").select("depth", "key", "n").toPandas()
+    found = pairs.join(frequent, ["depth", "context"], "left_semi").select("depth", "key", "n").toArrow()
     tree = SuffixTree()
     for depth in range(DEPTH + 1):
-        level = found[found["depth"] == depth].sort_values("key")
+        level = found.filter(pc.equal(found["depth"], depth)).sort_by("key")
         keys, n = level["key"].to_numpy().astype(np.uint64), level["n"].to_numpy().astype(float)
         if depth == 0 and texts:
             # The end symbol follows a closed word, as the first letter of a word does.
@@ -148,7 +148,7 @@ def learn(words: DataFrame, texts: int, min_share: float = 2e-6, min_gain: float
     return tree
 
 
-def _scorer(tree: SuffixTree, frequent: pd.DataFrame, tokens: int, trained: int, unseen: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scorer(tree: SuffixTree, frequent: pa.Table, tokens: int, trained: int, unseen: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     hashes, counts = frequent["hash"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(hashes)
     hashes, counts = hashes[order], counts[order]
@@ -201,7 +201,7 @@ def score_texts(docs: DataFrame, training: str = "true", id_col: str = "doc_id",
     tokens, kinds = spoken + trained, distinct + bool(trained)
     often = F.col("n") >= FREQUENT * spoken
     unseen = (once + 1) / (tokens + 1)
-    scorer = _scorer(learn(words, trained), words.where(often).select("hash", "n").toPandas(), tokens, trained, unseen)
+    scorer = _scorer(learn(words, trained), words.where(often).select("hash", "n").toArrow(), tokens, trained, unseen)
 
     rows = id_and_text(docs, id_col, text_col)
     schema = "row bigint, n_words bigint, n_frequent bigint, logs double, score double, rare array<struct<hash: bigint, spelled: double>>"
