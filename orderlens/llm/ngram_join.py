@@ -177,7 +177,7 @@ def linked_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
         posts.groupBy("gram", "least").agg(F.count("*").alias("groups"), F.max("most").alias("most"))
         .groupBy("gram").agg(F.max_by("least", "groups").alias("main"), F.min("least").alias("lowest"), F.max("most").alias("highest"))
         .where("lowest <> highest").select("gram", "main")
-    )
+    )
     posts = job.space.save(posts.join(largest, "gram"))
     left = posts.where("least <> main OR most <> main").selectExpr("gram", "group AS a_group", "n AS an", "place AS a_place", "least AS a_least", "most AS a_most")
     right = posts.selectExpr("gram", "group AS b_group", "n AS bn", "place AS b_place", "least AS b_least", "most AS b_most")

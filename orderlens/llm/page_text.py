@@ -37,7 +37,7 @@ SKIPPED = RAW | frozenset("head nav footer aside form button select svg template
 UNWANTED = re.compile(
     r"(?:^|[\W_])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav|navbar|navigation"
     r"|newsletter|notices?|popup|promos?|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widgets?)(?:$|[\W_])", re.I
-)
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = frozenset(
     """address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li

@@ -52,7 +52,7 @@ BASE_KINDS = [
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "text LIKE '%+%'", "length(x.d) BETWEEN 9 AND 15", "phone|tel|call|mobile|fax", 0.7),
 ]
 MORE_KINDS = [
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "text RLIKE '[A-Z][A-Z][0-9][0-9]'", MOD_97, "iban|account|bank", 0.6),
+    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])", "text RLIKE '[A-Z][A-Z][0-9][0-9]'", MOD_97, "iban|account|bank", 0.6),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "text RLIKE '[0-9]-[0-9]'", "x.d NOT RLIKE '^(000|666|9)|^...00|0000$'", "ssn|social security", 0.3),
 ]
 KINDS = BASE_KINDS + MORE_KINDS
