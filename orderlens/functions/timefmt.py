@@ -38,13 +38,13 @@ def duration_days(end: Column | str, start: Column | str) -> Column:
 
 
 def calendar_columns(ts: Column | str) -> dict[str, Column]:
-    """Purchase date, 'yyyy-MM' month, 'yyyyQn' quarter, year and English weekday of a timestamp."""
+    """Purchase date, 'yyyy-MM' month, 'yyyyQn' quarter, year and English weekday of a timestamp; all null if it is."""
     day = F.to_date(_col(ts))
     year = F.year(day)
     return {
         "order_purchase_date": day,
-        "order_purchase_month": F.format_string("%04d-%02d", year, F.month(day)),
-        "order_purchase_quarter": F.format_string("%04dQ%d", year, F.quarter(day)),
+        "order_purchase_month": F.date_format(day, "yyyy-MM"),
+        "order_purchase_quarter": F.concat(F.date_format(day, "yyyy"), F.lit("Q"), F.quarter(day).cast("string")),
         "order_purchase_year": year,
         "purchase_weekday": weekday_name(day),
     }
@@ -52,4 +52,4 @@ def calendar_columns(ts: Column | str) -> dict[str, Column]:
 
 def weekday_name(day: Column) -> Column:
     names = F.array(*[F.lit(n) for n in WEEKDAYS])
-    return F.element_at(names, F.weekday(day) + 1)
+    return F.when(day.isNotNull(), F.element_at(names, F.weekday(day) + 1))

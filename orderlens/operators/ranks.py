@@ -55,7 +55,7 @@ def midranks(counts: DataFrame, value: str, weight: str, buckets: int = 64) -> D
     )
 
 
-def successive_difference_sums(df: DataFrame, order_by: str, value: str, partitions: int = 64) -> DataFrame:
+def successive_difference_sums(df: DataFrame, order_by: str, value: str) -> DataFrame:
     """One row: sum of (v_i - v_{i-1})^2 over rows ordered by ``order_by``.
 
     Rows are range-partitioned and sorted on the key in one shuffle; each task
@@ -66,24 +66,25 @@ def successive_difference_sums(df: DataFrame, order_by: str, value: str, partiti
     """
     ordered = (
         df.select(F.col(order_by).alias("k"), F.col(value).cast("double").alias("v"))
-        .repartitionByRange(partitions, "k")
+        .repartitionByRange("k")
         .sortWithinPartitions("k")
     )
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys: list[np.ndarray] = []
-        vals: list[np.ndarray] = []
+        # Only the first row, the last row and the sum so far are kept between batches.
+        first, last, inner = None, None, 0.0
         for b in batches:
-            keys.append(b["k"].to_numpy())
-            vals.append(b["v"].to_numpy(dtype="float64"))
-        if not vals or sum(len(v) for v in vals) == 0:
-            return
-        v = np.concatenate(vals)
-        k = np.concatenate(keys)
-        inner = float(np.sum(np.diff(v) ** 2)) if len(v) > 1 else 0.0
-        yield pd.DataFrame(
-            {"first_k": [k[0]], "last_k": [k[-1]], "first_v": [v[0]], "last_v": [v[-1]], "inner": [inner]}
-        )
+            if b.empty:
+                continue
+            k, v = b["k"], b["v"].to_numpy(dtype="float64")
+            if first is None:
+                first = (k.iloc[0], v[0])
+            else:
+                inner += (v[0] - last[1]) ** 2
+            inner += float(np.sum(np.diff(v) ** 2))
+            last = (k.iloc[-1], v[-1])
+        if first is not None:
+            yield pd.DataFrame({"first_k": [first[0]], "last_k": [last[0]], "first_v": [first[1]], "last_v": [last[1]], "inner": [inner]})
 
     key_type = df.schema[order_by].dataType.simpleString()
     parts = ordered.mapInPandas(

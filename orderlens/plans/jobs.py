@@ -35,9 +35,9 @@ SUMMARY_NAME = "etl_summary"
 RECOMMENDED_ANALYSIS_TABLE = "delivered_orders_master"
 RECOMMENDED_DASHBOARD_TABLE = "orders_master"
 USAGE_NOTES = (
-    "Use orders_master for order-status views that include canceled and unavailable orders.",
-    "Use delivered_orders_master when delivery-time or review analysis needs completed orders only.",
-    "Avoid loading long review text into dashboards unless a text view needs it.",
+    "Orders without a review have review_score 0 and review_label no_review; filter on the label before averaging scores.",
+    "Orders without a readable purchase date have no month, so monthly tables leave them out and order counts differ.",
+    "A customer id with several customer rows repeats its order in both masters; count distinct order_id where that matters."
 )
 
 
@@ -47,7 +47,7 @@ def _written_counts(
     """(output, rows, columns) of one run's tables, counted from the stored files (lazy)."""
     frames = []
     for name, schema in schemas.items():
-        df = sinks.read_run(spark, f"{base_dir}/{name}", run_id, schema=schema, fmt=fmt)
+        df = sinks.read_run(spark, base_dir, run_id, name, schema=schema, fmt=fmt)
         frames.append(
             df.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("output"), "rows", F.lit(len(df.columns)).cast("long").alias("columns")
@@ -90,7 +90,7 @@ def summary_document(summary_long: DataFrame) -> DataFrame:
 def etl_run(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
     """Load, clean and join the nine raw tables; write the seven outputs and the run summary.
 
-    Every output is appended as a new run and the run is committed only after
+    Every output goes to a new run folder and the run is committed only after
     all of them (see ``orderlens.sources.sinks``).  The order master is written
     first and read back: the delivered master is a filter of the stored table,
     so the joins run once and later steps restart from stored files rather
@@ -99,16 +99,16 @@ def etl_run(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "pa
     t = MarketplaceTables(RawSource(spark, input_dir))
     out = output_dir.rstrip("/")
     run_id = sinks.new_run_id()
-    schemas = {"orders_master": sinks.append_run(t.master, f"{out}/orders_master", run_id, fmt)}
-    stored_master = sinks.read_run(spark, f"{out}/orders_master", run_id, schema=schemas["orders_master"], fmt=fmt)
-    schemas["delivered_orders_master"] = sinks.append_run(
-        delivered_orders(stored_master), f"{out}/delivered_orders_master", run_id, fmt
+    schemas = {"orders_master": sinks.write_run(t.master, out, run_id, "orders_master", fmt)}
+    stored_master = sinks.read_run(spark, out, run_id, "orders_master", schema=schemas["orders_master"], fmt=fmt)
+    schemas["delivered_orders_master"] = sinks.write_run(
+        delivered_orders(stored_master), out, run_id, "delivered_orders_master", fmt
     )
     for name, build in ETL_OUTPUTS[2:]:
-        schemas[name] = sinks.append_run(build(t), f"{out}/{name}", run_id, fmt)
+        schemas[name] = sinks.write_run(build(t), out, run_id, name, fmt)
     written = _written_counts(spark, out, run_id, schemas, fmt)
     summary = _run_summary_from_written(t, written)
-    sinks.append_run(summary_document(summary).coalesce(1), f"{out}/{SUMMARY_NAME}", run_id, "json")
+    sinks.write_run(summary_document(summary).coalesce(1), out, run_id, SUMMARY_NAME, "json")
     sinks.commit_run(spark, out, run_id, [*schemas, SUMMARY_NAME])
     return written
 
@@ -162,10 +162,10 @@ def kpi_export(
     schemas = {}
     for name, df in tables.items():
         # One row per month / category / state / type: a single file each.
-        schemas[name] = sinks.append_run(df.coalesce(1), f"{out}/{name}", run_id, fmt)
-    stored_monthly = sinks.read_run(spark, f"{out}/kpi_monthly", run_id, schema=schemas["kpi_monthly"], fmt=fmt)
-    schemas["dashboard_dataset"] = sinks.append_run(
-        kpis.dashboard_dataset(master, stored_monthly), f"{out}/dashboard_dataset", run_id, fmt
+        schemas[name] = sinks.write_run(df.coalesce(1), out, run_id, name, fmt)
+    stored_monthly = sinks.read_run(spark, out, run_id, "kpi_monthly", schema=schemas["kpi_monthly"], fmt=fmt)
+    schemas["dashboard_dataset"] = sinks.write_run(
+        kpis.dashboard_dataset(master, stored_monthly), out, run_id, "dashboard_dataset", fmt
     )
     sinks.commit_run(spark, out, run_id, KPI_OUTPUTS)
     return _written_counts(spark, out, run_id, schemas, fmt)

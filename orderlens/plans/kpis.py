@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import pct, round_half_even
+from orderlens.functions.timefmt import duration_days
 from orderlens.operators.quantiles import qname, quantile_row
 from orderlens.operators.rollups import attach_scalars
 from orderlens.plans.master import MASTER_COLUMNS
@@ -26,28 +27,18 @@ def _shared_measures() -> dict[str, Column]:
     }
 
 
-def _kpis_by(delivered: DataFrame, key: str, alias: str, columns: tuple[str, ...]) -> DataFrame:
+def _kpis_by(delivered: DataFrame, key: str, alias: str) -> DataFrame:
     measures = _shared_measures()
     agg = delivered.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(alias)).agg(
         *[expr.alias(name) for name, expr in measures.items()]
     )
     rounded = {name: round_half_even(name, 4) for name in measures if name != "order_count"}
-    return agg.withColumns(rounded).select(alias, *columns)
-
-
-MONTHLY_COLUMNS = (
-    "total_revenue",
-    "order_count",
-    "avg_order_value",
-    "late_delivery_rate",
-    "avg_review_score",
-    "avg_delivery_days",
-)
+    return agg.withColumns(rounded).select(alias, *measures)
 
 
 def kpi_monthly(delivered: DataFrame) -> DataFrame:
     """Revenue, order count, mean value, late rate, mean score and mean delivery days per purchase month."""
-    return _kpis_by(delivered, "order_purchase_month", "month", MONTHLY_COLUMNS).orderBy("month")
+    return _kpis_by(delivered, "order_purchase_month", "month").orderBy("month")
 
 
 def kpi_monthly_recent(delivered: DataFrame, months: int = 6) -> DataFrame:
@@ -57,15 +48,13 @@ def kpi_monthly_recent(delivered: DataFrame, months: int = 6) -> DataFrame:
 
 def kpi_by_category(delivered: DataFrame) -> DataFrame:
     """Shared measures per primary product category, highest revenue first."""
-    cols = ("total_revenue", "order_count", "avg_order_value", "avg_review_score", "late_delivery_rate", "avg_delivery_days")
-    out = _kpis_by(delivered, "primary_product_category", "product_category", cols)
+    out = _kpis_by(delivered, "primary_product_category", "product_category")
     return out.orderBy(F.col("total_revenue").desc_nulls_last(), "product_category")
 
 
 def kpi_by_state(delivered: DataFrame) -> DataFrame:
     """Shared measures per customer state, most orders first."""
-    cols = ("order_count", "total_revenue", "avg_order_value", "avg_review_score", "late_delivery_rate", "avg_delivery_days")
-    out = _kpis_by(delivered, "customer_state", "state", cols)
+    out = _kpis_by(delivered, "customer_state", "state")
     return out.orderBy(F.col("order_count").desc(), "state")
 
 
@@ -120,6 +109,27 @@ def kpi_by_seller_state(delivered: DataFrame, min_orders: int = 100) -> DataFram
     )
 
 
+def repeat_customers(delivered: DataFrame) -> DataFrame:
+    """Per person: orders, revenue, first and last purchase and mean days between purchases.
+
+    An order that the master repeats counts once for each person.  The mean gap is the span from
+    the first to the last purchase over one less than the dated orders, null with fewer than two.
+    """
+    orders = delivered.where("customer_unique_id IS NOT NULL").groupBy("customer_unique_id", "order_id").agg(
+        F.first("order_value").alias("order_value"), F.min("order_purchase_timestamp").alias("purchased_at")
+    )
+    people = orders.groupBy("customer_unique_id").agg(
+        F.count("*").alias("order_count"),
+        F.sum("order_value").alias("total_revenue"),
+        F.min("purchased_at").alias("first_purchase_at"),
+        F.max("purchased_at").alias("last_purchase_at"),
+        F.count("purchased_at").alias("dated"),
+    )
+    span = duration_days("last_purchase_at", "first_purchase_at")
+    gap = F.when(F.col("dated") > 1, span / (F.col("dated") - 1))
+    return people.withColumn("avg_days_between_orders", gap).drop("dated")
+
+
 def kpi_headline(delivered: DataFrame) -> DataFrame:
     """One row: revenue, mean order value, exact median delivery days, late rate, mean score, credit-card share."""
     totals = delivered.agg(

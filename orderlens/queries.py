@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import cleaning, explore, jobs, kpis, master, quality, stats
-from orderlens.session import job_dir
+from orderlens.session import job_dir, store
 from orderlens.streaming import monthly_kpis
 from orderlens.sources.load import RawSource
 
@@ -19,15 +19,18 @@ def source(spark: SparkSession, input_dir: str) -> RawSource:
     return RawSource(spark, input_dir)
 
 
-_PLANS: dict[tuple[SparkSession, str], master.MarketplaceTables] = {}
+def tables(spark: SparkSession, input_dir: str) -> master.MarketplaceTables:
+    """The table plans of one input folder.  Built for each call: a plan reads only the files it was built on."""
+    return master.MarketplaceTables(source(spark, input_dir))
 
 
-def tables(spark: SparkSession, input_dir: str) -> master.MarketplaceTables:
-    """The table plans of one input folder, built once per session and reused by every query."""
-    key = (spark, input_dir)
-    if key not in _PLANS:
-        _PLANS[key] = master.MarketplaceTables(source(spark, input_dir))
-    return _PLANS[key]
+def stored_delivered(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
+    """The delivered master (or some columns of it), written to the shared folder once and read back.
+
+    For reports that go over it many times: the joins behind it run once.
+    """
+    delivered = tables(spark, input_dir).delivered
+    return store(delivered.select(*columns) if columns else delivered, "delivered")
 
 
 # --- cleaning and the master table -----------------------------------------
@@ -142,6 +145,11 @@ def dashboard_dataset(spark: SparkSession, input_dir: str) -> DataFrame:
     return kpis.dashboard_dataset(t.master, kpis.kpi_monthly(t.delivered))
 
 
+def repeat_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders, revenue and days between orders per person."""
+    return kpis.repeat_customers(tables(spark, input_dir).delivered)
+
+
 # --- data quality --------------------------------------------------------------
 
 
@@ -249,12 +257,12 @@ def peak_month(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def order_value_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Histogram of capped order values."""
-    return explore.order_value_histogram(_delivered(spark, input_dir))
+    return explore.order_value_histogram(stored_delivered(spark, input_dir, "order_value"))
 
 
 def order_value_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Box-plot statistics of capped order values."""
-    return explore.order_value_box_stats(_delivered(spark, input_dir))
+    return explore.order_value_box_stats(stored_delivered(spark, input_dir, "order_value"))
 
 
 def order_value_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -372,7 +380,7 @@ def payment_value_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def kruskal_wallis_categories(spark: SparkSession, input_dir: str) -> DataFrame:
     """Kruskal-Wallis test of review scores across the top categories."""
-    return stats.kruskal_wallis(_delivered(spark, input_dir))
+    return stats.kruskal_wallis(stored_delivered(spark, input_dir, "primary_product_category", "review_score"))
 
 
 def category_review_stats(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -420,12 +428,12 @@ def join_validation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def eda_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exploratory figures of delivered orders, as one long table."""
-    return jobs.eda_report(_delivered(spark, input_dir))
+    return jobs.eda_report(stored_delivered(spark, input_dir))
 
 
 def stats_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Statistical tests over delivered orders, as one long table."""
-    return jobs.stats_report(_delivered(spark, input_dir))
+    return jobs.stats_report(stored_delivered(spark, input_dir))
 
 
 # --- streaming ------------------------------------------------------------------------

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  A session built elsewhere keeps its own
 # values; results never depend on them, only speed does.
@@ -32,17 +33,16 @@ def build_session(app_name: str = "orderlens", master: str | None = None, conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory), else the SQL warehouse folder, which a cluster shares by
-    design.  Never a machine-local temporary folder.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint directory.
+    Without either, a local session gets a temporary folder for its lifetime;
+    a cluster has no folder that is safe to assume, so that is an error.
     """
-    path = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
+        path = tempfile.mkdtemp(prefix="orderlens-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
@@ -55,3 +55,10 @@ def job_dir(spark: SparkSession, job: str, key: str) -> str:
 def new_work_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh, unique folder name under the shared folder (not created here)."""
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, prefix: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back; the lineage ends there."""
+    path = new_work_dir(df.sparkSession, prefix)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

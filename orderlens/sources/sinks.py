@@ -1,19 +1,14 @@
-"""Append-only output tables with a run commit log.
-
-A job run writes every output as a new ``run_id=<id>`` partition of the
-output's folder (``mode('append')``: existing files are never touched or
-deleted), and only when all outputs are written does it append one row per
-output to the folder's ``_runs`` commit log.  Readers take the latest
-committed run of a table.  So:
-
-- an interrupted run is invisible (it never reaches the commit log), and a
-  restart simply writes a new, complete run;
-- readers never see a mix of two runs' rows;
-- running again on the same input gives the same contents under a new run id.
-
-Spark's file commit protocol makes each partition's files appear only when
-its write job commits.  Old runs stay in place for audit or time travel;
-removing them is a retention decision left to the owner of the folder.
+"""Output tables in one folder per run, with a commit log.
+
+A job run writes every output to ``<base>/<run id>/<output>`` and, only when all
+outputs are written, adds one row per output to the commit log ``<base>/_runs``.
+Readers take the latest committed run.  So:
+
+- each run's folder holds exactly one copy of each output, in its own columns;
+- a later run replaces the earlier one for every reader at once, never a mix;
+- an interrupted run is invisible, and a restart writes a new, complete run.
+
+Nothing is deleted: removing old runs is left to the owner of the folder.
 """
 
 from __future__ import annotations
@@ -26,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RUN_COLUMN = "run_id"
 COMMIT_LOG = "_runs"
 
 
@@ -36,17 +30,17 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def append_run(df: DataFrame, path: str, run_id: str, fmt: str = "parquet") -> T.StructType:
-    """Write ``df`` as the ``run_id`` partition of the table at ``path`` (append only).
+def run_path(base_dir: str, run_id: str, output: str) -> str:
+    return f"{base_dir.rstrip('/')}/{run_id}/{output}"
+
 
-    Returns the written schema: an empty result writes no partition files, so
-    readers of that run must be given the schema instead of inferring it.
-    """
-    writer = df.withColumn(RUN_COLUMN, F.lit(run_id)).write.mode("append").partitionBy(RUN_COLUMN)
+def write_run(df: DataFrame, base_dir: str, run_id: str, output: str, fmt: str = "parquet") -> T.StructType:
+    """Write ``df`` as an output of a run and return its schema, which readers of text formats need."""
+    writer = df.write
     if fmt == "csv":
         writer = writer.option("header", True).option("escape", '"')
         writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    writer.format(fmt).save(path)
+    writer.format(fmt).save(run_path(base_dir, run_id, output))
     return df.schema
 
 
@@ -67,15 +61,16 @@ def latest_run(spark: SparkSession, base_dir: str, output: str) -> str | None:
     return row[0] if row else None
 
 
-def read_run(spark: SparkSession, path: str, run_id: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """One run of an output table; the partition filter prunes every other run's files."""
-    reader = spark.read.option("basePath", path)
+def read_run(
+    spark: SparkSession, base_dir: str, run_id: str, output: str, schema: T.StructType | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """One output of a run."""
+    reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"')
     if schema is not None:
-        reader = reader.schema(T.StructType([*schema.fields, T.StructField(RUN_COLUMN, T.StringType())]))
-    df = reader.format(fmt).load(path)
-    return df.where(F.col(RUN_COLUMN) == F.lit(run_id)).drop(RUN_COLUMN)
+        reader = reader.schema(schema)
+    return reader.load(run_path(base_dir, run_id, output))
 
 
 def read_latest(spark: SparkSession, base_dir: str, output: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
@@ -83,4 +78,4 @@ def read_latest(spark: SparkSession, base_dir: str, output: str, schema: T.Struc
     run_id = latest_run(spark, base_dir, output)
     if run_id is None:
         raise FileNotFoundError(f"no committed run of {output!r} under {base_dir}")
-    return read_run(spark, f"{base_dir.rstrip('/')}/{output}", run_id, schema, fmt)
+    return read_run(spark, base_dir, run_id, output, schema, fmt)

@@ -57,7 +57,9 @@ def read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     schema = RAW_SCHEMAS[table]
     try:
         return spark.read.schema(schema).parquet(f"{landing_dir}/{table}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -25,22 +25,39 @@ def test_etl_run_writes_committed_outputs(spark, data_root, scratch_dir):
     expected = Q.order_master(spark, raw)
     assert [(f.name, f.dataType) for f in master.schema] == [(f.name, f.dataType) for f in expected.schema]
     assert master.exceptAll(expected).count() == 0 and expected.exceptAll(master).count() == 0
-    doc = spark.read.json(f"{out}/{jobs.SUMMARY_NAME}").first()
-    assert doc.processed_outputs["orders_master"]["rows"] == written["orders_master"][0]
+    # A second run replaces the first for readers, and each run's folder holds one plain copy.
+    jobs.etl_run(spark, raw, out).collect()
+    latest = sinks.latest_run(spark, out, "orders_master")
+    plain = spark.read.parquet(sinks.run_path(out, latest, "orders_master"))
+    assert (plain.count(), len(plain.columns)) == written["orders_master"]
+    docs = spark.read.json(sinks.run_path(out, latest, jobs.SUMMARY_NAME)).collect()
+    assert [d.processed_outputs["orders_master"]["rows"] for d in docs] == [written["orders_master"][0]]
 
 
 def test_uncommitted_run_is_invisible(spark, scratch_dir):
     base = f"{scratch_dir}/runs"
-    first = spark.createDataFrame([(1,), (2,)], "x long")
-    sinks.append_run(first, f"{base}/t", "run-1")
+    sinks.write_run(spark.createDataFrame([(1,), (2,)], "x long"), base, "run-1", "t")
     sinks.commit_run(spark, base, "run-1", ["t"])
     # A later run that stopped before its commit: its rows must not show.
-    sinks.append_run(spark.createDataFrame([(9,)], "x long"), f"{base}/t", "run-2")
+    sinks.write_run(spark.createDataFrame([(9,)], "x long"), base, "run-2", "t")
     assert sorted(r.x for r in sinks.read_latest(spark, base, "t").collect()) == [1, 2]
     sinks.commit_run(spark, base, "run-2", ["t"])
     assert [r.x for r in sinks.read_latest(spark, base, "t").collect()] == [9]
 
 
+def test_queries_read_files_that_arrive_later(spark, data_root, scratch_dir):
+    payments = pq.read_table(f"{data_root}/sf0.001/order_payments.parquet")
+    os.makedirs(f"{scratch_dir}/order_payments.parquet")
+    for t in RAW_TABLES:
+        if t != "order_payments":
+            _copy_table(f"{data_root}/sf0.001", scratch_dir, t)
+    half = payments.num_rows // 2
+    pq.write_table(payments.slice(0, half), f"{scratch_dir}/order_payments.parquet/1.parquet")
+    before = Q.payments_rollup(spark, scratch_dir).count()
+    pq.write_table(payments.slice(half), f"{scratch_dir}/order_payments.parquet/2.parquet")
+    assert before < Q.payments_rollup(spark, scratch_dir).count() == Q.payments_rollup(spark, f"{data_root}/sf0.001").count()
+
+
 def _copy_table(src_dir, dst_dir, table):
     shutil.copyfile(f"{src_dir}/{table}.parquet", f"{dst_dir}/{table}.parquet")
 
