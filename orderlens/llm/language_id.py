@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ from orderlens.llm.tables import read_table, ship_package
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 100_000
 
 
 @dataclass
@@ -132,11 +132,12 @@ def language(text: Column, model: LanguageModel) -> Column:
     """Struct of ``lang`` (`und` without text or letters) and ``score``, the posterior of an average word (0 to 1)."""
     ship_package(SparkSession.active())
 
-    @F.pandas_udf("lang string, score double")
-    def best(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scores = _WordScores(model)
         for texts in batches:
-            yield pd.DataFrame([scores.best(t) for t in texts], columns=["lang", "score"])
+            langs, odds = zip(*(scores.best(t.as_py()) for t in texts)) if len(texts) else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(odds, pa.float64())], names=["lang", "score"])
 
     return best(text)
 

@@ -29,7 +29,7 @@ from orderlens.llm.tables import id_and_text, read_table
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 
 
 def read_model(path: str) -> bytes:
