@@ -150,7 +150,7 @@ def _matcher(index: ItemIndex) -> Column:
                 rows += [index.matches(windows[a:b]) for a, b in zip(first, end)]
             yield pa.array(rows, kind)
 
-    return match
+    return match.asNondeterministic()
 
 
 def benchmark_matches(text: Column, items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Column:

@@ -26,7 +26,7 @@ from orderlens.llm.tables import read_table, ship_package
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
-KEPT_WORDS = 100_000
+KEPT_WORDS = 250_000
 
 
 @dataclass
@@ -139,7 +139,8 @@ def language(text: Column, model: LanguageModel) -> Column:
             langs, odds = zip(*(scores.best(t.as_py()) for t in texts)) if len(texts) else ((), ())
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(odds, pa.float64())], names=["lang", "score"])
 
-    return best(text)
+    # Marked so that a filter on the result does not make Spark compute it a second time.
+    return best.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ the last piece of the prefix before it.  One pass over a word fills that table
 the ids are read from it backwards.  Two pieces are compatible if merging their
 joined characters gives exactly the two back; results are kept per pair.
 
-Words repeat, so each Python worker keeps the ids of the words it has seen, up
-to a bound, and starts anew beyond it.
+Words repeat, so a task keeps the ids of the words it has seen, up to a bound, and
+starts anew beyond it.
 """
 
 from __future__ import annotations
@@ -162,6 +162,8 @@ def _encoder(model: bytes, with_text: bool) -> Callable[[Iterator[pa.RecordBatch
                 if with_text:
                     columns.append(pa.array([tok.decode(x.tolist()) for x in ids], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "token_ids", "decoded"][: len(columns)])
+        # Later work in this Python worker needs the memory.
+        tok.clear()
 
     return run
 
