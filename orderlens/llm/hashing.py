@@ -103,6 +103,8 @@ def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         end = max(first + 1, int(np.searchsorted(total, total[first] + CHUNK_BYTES, "right")) - 1)
         yield batch.slice(first, end - first)
         first = end
+    # Arrow keeps freed buffers; the JVM beside this worker needs the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def hash_words(texts: pa.Array, word_bytes: np.ndarray = WORD_BYTES, fold: np.ndarray = SAME) -> Words:

@@ -164,6 +164,7 @@ def _encoder(model: bytes, with_text: bool) -> Callable[[Iterator[pa.RecordBatch
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "token_ids", "decoded"][: len(columns)])
         # Later work in this Python worker needs the memory.
         tok.clear()
+        pa.default_memory_pool().release_unused()
 
     return run
 
