@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.hashing import Words, byte_classes, chunks, hash_words
-from orderlens.llm.tables import id_and_text, read_table, ship_package
+from orderlens.llm.tables import id_and_text, read_table, prepare_workers
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -158,7 +158,7 @@ def benchmark_matches(text: Column, items: DataFrame, id_col: str = "item_id", t
 
     Null and empty texts match nothing; items without an id or a text are left out.
     """
-    ship_package(items.sparkSession)
+    prepare_workers(items.sparkSession)
     rows = id_and_text(items, id_col, text_col).where("id is not null and text is not null")
     parts = -(-rows.count() // ITEMS_AT_ONCE)
     found = F.expr(f"cast(array() AS {MATCH})")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import read_table, ship_package
+from orderlens.llm.tables import read_table, prepare_workers
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
@@ -130,7 +130,7 @@ class _WordScores(dict):
 
 def language(text: Column, model: LanguageModel) -> Column:
     """Struct of ``lang`` (`und` without text or letters) and ``score``, the posterior of an average word (0 to 1)."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("lang string, score double")
     def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import read_table, ship_package
+from orderlens.llm.tables import read_table, prepare_workers
 
 # Frequent function words of German, English, Spanish and French.
 STOP_WORDS = frozenset(
@@ -166,7 +166,7 @@ def main_text(page: str | None) -> str:
 
 def extract(page: Column) -> Column:
     """Main text of an HTML column."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.pandas_udf("string")
     def text(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -17,11 +17,20 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
 
 
+# Documents can be long; Spark's own bound would put a whole partition of them into one batch.
+BATCH_BYTES = 4 << 20
+
 _shipped: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Give the Python workers this package, once per application: Spark serves them a zip of it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the Arrow batches of this session and give the Python workers this package.
+
+    A batch takes rows until it holds ``BATCH_BYTES``, so a worker's memory depends on its
+    longest text and not on its partition.  Spark serves the workers a zip of the package,
+    once per application.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return
@@ -39,7 +48,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the two columns an operator reads, under fixed names; other columns cannot clash."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
 

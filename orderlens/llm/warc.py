@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.page_text import blocks
-from orderlens.llm.tables import ship_package
+from orderlens.llm.tables import prepare_workers
 
 RECORD = "record_id string, refers_to string, warc_type string, target_uri string, warc_date string, headers map<string, string>, content binary"
 CRLF = b"\r\n"
@@ -103,7 +103,7 @@ def derivatives(records: DataFrame, record_col: str = "record", keep: tuple[str,
 
     ``write_record(headers, content)`` turns a row into the bytes of an archive file.
     """
-    ship_package(records.sparkSession)
+    prepare_workers(records.sparkSession)
 
     @F.pandas_udf(f"array<struct<{RECORD}>>")
     def derive(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
