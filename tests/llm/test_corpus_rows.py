@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from orderlens.llm import (
     suffix_tree_lm,
     warc,
 )
+from orderlens.llm.tables import BATCH_BYTES, id_and_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, id string, row string, n string"
@@ -195,3 +197,16 @@ def test_empty_tables(docs):
     assert suffix_tree_lm.score_texts(none).count() == quality_rules.judge(none).count() == 0
     digest = hashlib.sha256(b"").hexdigest()
     assert personal_data.mask(none).select(F.lit(digest)).count() == 0
+
+
+def test_long_texts_reach_workers_in_bounded_batches(spark):
+    size = 1 << 20
+    docs = spark.range(0, 24, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), F.lit(size)).alias("text"))
+
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    found = [r["n"] for r in id_and_text(docs, "doc_id", "text").mapInArrow(measure, "n long").collect()]
+    assert sum(found) >= 24 * size
+    assert max(found) <= BATCH_BYTES + 2 * size
