@@ -27,15 +27,20 @@ from orderlens.llm.tables import read_table, prepare_workers
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 KEPT_WORDS = 250_000
+WORDS_AT_ONCE = 10_000
 
 
 @dataclass
 class LanguageModel:
-    """``words`` and ``grams`` map an entry to its log10 relative frequency in each language."""
+    """``words`` and ``grams`` map an entry to its row of ``scores``: its log10 relative frequency in each language.
+
+    Row 0 holds zeros, for a word of which no n-gram is known.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    grams: dict[str, int]
+    scores: np.ndarray
     longest: int
 
 
@@ -62,7 +67,7 @@ def train(
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {}, {}, longest)
+        return LanguageModel([], {}, {}, np.zeros((1, 0)), longest)
     part = F.create_map(*[F.lit(x) for lang in languages for x in (lang, docs_per_language / sizes[lang])])
     picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part[F.col("lang")] * (1 << 20))
     words = (
@@ -72,58 +77,70 @@ def train(
         .persist()
     )
     grams = (
-        words.select("lang", "n", F.concat(F.lit(" "), "entry", F.lit(" ")).alias("w"), F.explode(F.expr(f"sequence(1, {longest})")).alias("kind"))
-        .where("length(w) >= kind")
-        .select("kind", "lang", "n", F.explode(F.expr("transform(sequence(1, length(w) - kind + 1), i -> substring(w, i, kind))")).alias("entry"))
-        .groupBy("kind", "lang", "entry")
+        words.selectExpr("lang", "n", "concat(' ', entry, ' ') AS w")
+        .selectExpr("*", "explode(sequence(1, length(w))) AS start")
+        .selectExpr("*", f"explode(sequence(1, least({longest}, length(w) - start + 1))) AS kind")
+        .groupBy("lang", F.expr("substring(w, start, kind)").alias("entry"))
         .agg(F.sum("n").alias("n"))
+        .withColumn("kind", F.length("entry"))
     )
     found = _frequencies(words.withColumn("kind", F.lit(0)), min_share).unionByName(_frequencies(grams, min_share)).collect()
     words.unpersist()
     # An entry that a language lacks counts as half as frequent as the rarest that is kept.
     missing = np.log10(min_share / 2)
-    model = LanguageModel(languages, {}, {}, longest)
     place = {lang: i for i, lang in enumerate(languages)}
+    words_and_grams: tuple[dict[str, int], dict[str, int]] = ({}, {})
+    scores = [np.zeros(len(languages))]
     for r in found:
-        table = model.grams if r["kind"] else model.words
-        table.setdefault(r["entry"], np.full(len(languages), missing))[place[r["lang"]]] = np.log10(r["share"])
-    return model
+        table = words_and_grams[r["kind"] > 0]
+        row = table.setdefault(r["entry"], len(scores))
+        if row == len(scores):
+            scores.append(np.full(len(languages), missing))
+        scores[row][place[r["lang"]]] = np.log10(r["share"])
+    return LanguageModel(languages, *words_and_grams, np.array(scores), longest)
 
 
-class _WordScores(dict):
-    """Row of ``table`` that holds a word's scores, filled when a word is first met."""
+class _WordScores:
+    """Scores of the model's words and of the unseen words met so far, one row of ``table`` each."""
 
     def __init__(self, model: LanguageModel) -> None:
         self.model = model
-        self.table = np.zeros((1024, len(model.languages)))
-
-    def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = self.score(word)
-        self[word] = row
-        return row
-
-    def score(self, word: str) -> np.ndarray:
-        known = self.model.words.get(word)
-        if known is not None:
-            return known
-        framed = f" {word} "
-        for n in range(min(self.model.longest, len(framed)), 0, -1):
-            grams = [g for i in range(len(framed) - n + 1) if (g := self.model.grams.get(framed[i : i + n])) is not None]
-            if grams:
-                return np.mean(grams, axis=0)
-        return np.zeros(len(self.model.languages))
+        self.forget()
+
+    def forget(self) -> None:
+        self.rows, self.table, self.used = dict(self.model.words), self.model.scores, len(self.model.scores)
+
+    def add(self, words: list[str]) -> None:
+        """Score unseen words by their longest known n-grams."""
+        found: list[int] = []
+        starts = []
+        known = self.model.grams.get
+        for word in words:
+            framed = f" {word} "
+            starts.append(len(found))
+            for n in range(min(self.model.longest, len(framed)), 0, -1):
+                rows = [row for i in range(len(framed) - n + 1) if (row := known(framed[i : i + n]))]
+                if rows:
+                    break
+            found += rows or [0]
+        sizes = np.diff(starts, append=len(found))
+        end = self.used + len(words)
+        if end > len(self.table):
+            self.table = np.concatenate([self.table, np.zeros((max(end, len(self.table)), self.table.shape[1]))])
+        self.table[self.used : end] = np.add.reduceat(self.model.scores[found], starts) / sizes[:, None]
+        self.rows.update(zip(words, range(self.used, end)))
+        self.used = end
 
     def best(self, text: str | None) -> tuple[str, float]:
         words = WORD.findall(text.lower()) if text else []
         if not words or not self.model.languages:
             return UNDETERMINED, 0.0
-        if len(self) > KEPT_WORDS:
-            self.clear()
-        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        mean = self.table[rows].mean(axis=0)
+        if self.used > KEPT_WORDS + len(self.model.scores):
+            self.forget()
+        unseen = list(set(words).difference(self.rows))
+        for i in range(0, len(unseen), WORDS_AT_ONCE):
+            self.add(unseen[i : i + WORDS_AT_ONCE])
+        mean = self.table[[self.rows[w] for w in words]].mean(axis=0)
         odds = 10 ** (mean - mean.max())
         return self.model.languages[int(odds.argmax())], float(1 / odds.sum())
 
