@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -154,6 +155,21 @@ def test_languages(spark, data_root):
     assert language_id.train(docs.where("false")).languages == []
 
 
+def test_unseen_words_take_their_longest_known_ngrams(monkeypatch):
+    monkeypatch.setattr(language_id, "WORDS_AT_ONCE", 2)
+    monkeypatch.setattr(language_id, "KEPT_WORDS", 3)
+    rows = np.array([[0, 0], [-1, -3], [-2, -4], [-6, -2], [-3, -1]], dtype=float)
+    model = language_id.LanguageModel(["aa", "bb"], {"house": 1}, {"ab": 2, "bc": 3, "a": 4}, rows, 3)
+    scores = language_id._WordScores(model)
+    expected = {"house": [-1, -3], "abc": [-4, -3], "xab": [-2, -4], "xa": [-3, -1], "aa": [-3, -1], "zz": [0, 0]}
+    for text in ["house abc xab xa aa zz zz", "zz abc", "house", "aa xa"]:
+        mean = np.mean([expected[w] for w in text.split()], axis=0)
+        lang, score = scores.best(text)
+        assert lang == model.languages[int(mean.argmax())]
+        assert score == pytest.approx(10 ** mean.max() / (10**mean).sum())
+    assert scores.best("12 !") == scores.best("") == scores.best(None) == ("und", 0.0)
+
+
 def test_benchmark_matches(spark):
     random.seed(3)
     item = [f"Item{i}" for i in range(40)]
