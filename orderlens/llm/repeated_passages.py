@@ -9,8 +9,9 @@ each window is filed under an anchor, the smallest hash of the ``GRAM``-word run
 in it; equal windows have equal anchors.  Consecutive windows with one anchor form
 a segment, about one for twenty words.  A segment whose whole content occurs in an
 earlier document is removed as it stands.  Only where one anchor has segments of
-different content (at the edges of a shared passage) are single windows counted,
-once for each distinct content.
+different content (at the edges of a shared passage) are single windows counted.
+They are counted only in the earliest document with each distinct content, wherever
+it stands there, since every later document loses that content as a whole.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, anchor, content, first window, number of windows) of each segment."""
+    """(id, anchor, content, first window, number of windows) of each segment, and whether its text holds the content before."""
     for batch in batches:
         for part in chunks(batch):
             words = hash_words(part.column("text"))
@@ -59,14 +60,19 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stops = np.concatenate([stops, [len(within)]])
             stops = stops[np.searchsorted(stops, starts, "right")]
             doc = np.searchsorted(words.bounds, starts, "right") - 1
+            contents = spans(words.hashes, starts, stops + WINDOW - 1).view(np.int64)
+            order = np.lexsort((starts, contents, doc))
+            again = np.zeros(len(order), bool)
+            again[order[1:]] = (contents[order[1:]] == contents[order[:-1]]) & (doc[order[1:]] == doc[order[:-1]])
             columns = [
                 part.column("id").take(pa.array(doc)),
                 pa.array(anchors[starts].view(np.int64)),
-                pa.array(spans(words.hashes, starts, stops + WINDOW - 1).view(np.int64)),
+                pa.array(contents),
                 pa.array((starts - words.bounds[doc]).astype(np.int32)),
                 pa.array((stops - starts).astype(np.int32)),
+                pa.array(again),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "anchor", "content", "first", "n"])
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "anchor", "content", "first", "n", "again"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +125,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = id_and_text(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
     space = Workspace(docs.sparkSession, "repeats")
-    segments = space.save(rows.where("id is not null").mapInArrow(_segments, f"id {kind}, anchor bigint, content bigint, first int, n int"))
+    segments = space.save(rows.where("id is not null").mapInArrow(_segments, f"id {kind}, anchor bigint, content bigint, first int, n int, again boolean"))
     contents = space.save(
         segments.groupBy("anchor", "content").agg(F.min(F.struct("id", "first", "n")).alias("owner"), F.count("*").alias("copies"))
     )
@@ -129,7 +135,9 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .select("id", "first", (F.col("first") + F.col("n") + WINDOW - 1).alias("end"))
     )
     mixed = contents.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
-    wanted = contents.join(mixed, "anchor").groupBy(F.col("owner.id").alias("id")).agg(F.collect_list(F.struct("owner.first", "owner.n")).alias("segments"))
+    owned = contents.select("anchor", "content", "owner.*")
+    again = segments.where("again").join(owned.select("anchor", "content", "id"), ["anchor", "content", "id"]).select(owned.columns)
+    wanted = owned.unionByName(again).join(mixed, "anchor").groupBy("id").agg(F.collect_list(F.struct("first", "n")).alias("segments"))
     windows = space.save(rows.join(wanted, "id").select("id", "text", "segments").mapInArrow(_windows, f"id {kind}, hash bigint, first int"))
     owners = windows.groupBy("hash").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last").select("hash", "owner")
     single = windows.join(owners, "hash").where("owner < id").select("id", "first", (F.col("first") + WINDOW).alias("end"))

@@ -77,7 +77,8 @@ def test_linked_groups(docs, texts, size, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_repeated_passages(docs, texts):
+def without_repeats(texts: dict[int, str | None]) -> dict[int, tuple[int, int, str]]:
+    """Words, removed words and kept text of each text, by comparing all windows."""
     size, first = repeated_passages.WINDOW, {}
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     for i, w in words.items():
@@ -87,8 +88,25 @@ def test_repeated_passages(docs, texts):
     for i, w in words.items():
         gone = {x for k in range(len(w) - size + 1) if first[tuple(w[k : k + size])] < i for x in range(k, k + size)}
         expected[i] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
+    return expected
+
+
+def test_repeated_passages(docs, texts):
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in repeated_passages.drop_repeats(docs).collect()}
+    assert got == without_repeats(texts)
+
+
+def test_passages_repeated_within_a_text(spark):
+    random.seed(5)
+    fresh = (f"f{i}" for i in range(100_000))
+    texts = {}
+    for i in range(0, 40, 2):
+        passage, before, after = ([next(fresh) for _ in range(n)] for n in (random.randint(50, 90), 60, 60))
+        texts[i] = " ".join([next(fresh), *passage, next(fresh)])
+        texts[i + 1] = " ".join([*before, *passage, *after, next(fresh)] + [*before, *passage, *after] * 2)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in repeated_passages.drop_repeats(docs).collect()}
-    assert got == expected
+    assert got == without_repeats(texts)
 
 
 def test_tokens_equal_the_library(docs, texts):
