@@ -8,11 +8,15 @@ accuracy does not remove a document, and several do.
 
 There are at most 3 ** len(RULES) patterns, so their counts are a small table
 whatever the number of documents.
+
+Toxic words are learned from labelled documents as word beginnings, so that one
+entry covers the forms of a word in any language written with letters and spaces.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +25,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.tables import Workspace, id_and_text, read_table
 
 SPACE = r"[\\x20\\x09-\\x0D]+"
-INSULTS = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
+STEM = (3, 8)  # letters of a word's beginning, at least and at most
+TOXIC_SHARE = 0.8  # of the labelled documents that hold a toxic stem
 
 
 @dataclass(frozen=True)
@@ -46,11 +51,47 @@ RULES = [
     Rule("word_length", "CASE WHEN word_chars NOT BETWEEN 2.5 * n_words AND 12 * n_words THEN -1 WHEN word_chars BETWEEN 3.5 * n_words AND 9 * n_words THEN 1 ELSE 0 END"),
     Rule("capitals", "CASE WHEN n_capitals > 0.4 * word_chars THEN -1 WHEN n_capitals <= 0.15 * word_chars THEN 1 ELSE 0 END"),
     Rule("punctuation", "CASE WHEN n_marks > 0.08 * word_chars THEN -1 WHEN n_marks <= 0.05 * word_chars THEN 1 ELSE 0 END"),
-    Rule("insults", "IF(n_insults > 0.0005 * n_words, -1, 0)", (0.2, 0.8, 0.0), (1e-6, 1.0, 0.0), True),
+    Rule("toxic_words", "IF(n_toxic_words > greatest(1, 0.002 * n_words), -1, 0)", (0.2, 0.8, 0.0), (1e-6, 1.0, 0.0), True),
 ]
 
 
-def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def toxic_stems(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
+    """Beginnings of words that mark a document as toxic, learned from ``labels`` (``id_col``, ``toxic`` 0 or 1).
+
+    A stem counts if at least five toxic documents and one in a hundred hold it, which bounds the
+    list at any corpus size, and few others do.  Of stems found in the same documents the longest
+    stays, so that "idiot" does not turn into "idi".
+    """
+    known = labels.where("toxic is not null").select(F.col(id_col).alias("id"), "toxic")
+    texts = Workspace(docs.sparkSession, "toxic-words").save(id_and_text(docs, id_col, text_col).join(known, "id").select("text", "toxic"))
+    low, high = STEM
+    words = rf"filter(array_distinct(split(lower(text), '[^\\p{{L}}]+')), w -> length(w) >= {low})"
+    stems = f"explode(array_distinct(flatten(transform({words}, w -> transform(sequence({low}, least({high}, length(w))), k -> left(w, k)))))) AS stem"
+    toxic = texts.where("toxic = 1")
+    least = max(5, 0.01 * toxic.count())
+    often = {r["stem"]: r["count"] for r in toxic.selectExpr(stems).groupBy("stem").count().where(F.col("count") >= least).collect()}
+    if not often:
+        return []
+    wanted = docs.sparkSession.createDataFrame([(x,) for x in often], "stem string")
+    others = texts.where("toxic = 0").selectExpr(stems).join(F.broadcast(wanted), "stem").groupBy("stem").count()
+    clean = {r["stem"]: r["count"] for r in others.collect()}
+    found = {x: n for x, n in often.items() if n >= TOXIC_SHARE * (n + clean.get(x, 0))}
+    found = found.keys() - {x[:-1] for x, n in found.items() if n >= 0.8 * often.get(x[:-1], math.inf)}
+    return sorted(x for x in found if not any(x[:k] in found for k in range(low, len(x))))
+
+
+def _count_stems(stems: Sequence[str]) -> str:
+    """SQL for the number of words in ``text`` that begin with one of the stems."""
+    if not stems:
+        return "0"
+    by_letter: dict[str, list[str]] = {}
+    for stem in stems:
+        by_letter.setdefault(stem[0], []).append(stem[1:])
+    choices = "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items())
+    return rf"regexp_count(lower(text), '(?<!\\p{{L}})(?:{choices})')"
+
+
+def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stems: Sequence[str] = ()) -> DataFrame:
     """Counts over each whole text that the rules judge; a null text counts as empty.
 
     ``n_repeat_words`` counts the words in three-word windows that occur twice or more in
@@ -65,7 +106,6 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     rows = rows.selectExpr("*", "transform(windows, x -> x div n) AS keys")
     again = "filter(windows, (x, i) -> keys[i] <=> get(keys, i - 1) OR keys[i] <=> get(keys, i + 1))"
     rows = rows.selectExpr("*", f"transform({again}, x -> x % n) AS places")
-    insults = "|".join(INSULTS)
     return rows.selectExpr(
         f"id AS `{id_col}`",
         "cast(n AS bigint) AS n_words",
@@ -76,7 +116,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         "cast(size(lines) AS bigint) AS n_lines",
         r"cast(length(regexp_replace(joined, '[^\\p{Lu}]+', '')) AS bigint) AS n_capitals",
         r"cast(length(regexp_replace(joined, '[\\p{L}\\p{N}]+', '')) AS bigint) AS n_marks",
-        rf"cast(regexp_count(lower(text), '\\b({insults})\\b') AS bigint) AS n_insults",
+        f"cast({_count_stems(stems)} AS bigint) AS n_toxic_words",
     )
 
 
@@ -117,9 +157,12 @@ def posterior(prior: float, added: list[dict[int, float]], rules: list[Rule] = R
     return 1 / (1 + F.exp(-(F.lit(prior) + sum(terms, F.lit(0.0)))))
 
 
-def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: list[Rule] = RULES) -> DataFrame:
-    """The measures of each document, each rule's vote and ``p_good``.  No documents give no rows."""
-    measures = measure(docs, id_col, text_col)
+def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: list[Rule] = RULES, stems: Sequence[str] = ()) -> DataFrame:
+    """The measures of each document, each rule's vote and ``p_good``.  No documents give no rows.
+
+    ``stems`` are those of ``toxic_stems``; without them no document counts as toxic.
+    """
+    measures = measure(docs, id_col, text_col, stems)
     votes = Workspace(docs.sparkSession, "quality").save(measures.selectExpr("*", *[f"{r.vote} AS `{r.name}`" for r in rules]))
     return votes.withColumn("p_good", posterior(*fit(votes, rules), rules))
 
@@ -127,7 +170,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules
 def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measures and verdict per document; short or mostly repeated texts fail whatever the rules say."""
     failed = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
-    return judge(read_table(spark, input_dir, "documents")).selectExpr(
+    docs = read_table(spark, input_dir, "documents")
+    stems = toxic_stems(docs, read_table(spark, input_dir, "labels"))
+    return judge(docs, stems=stems).selectExpr(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         f"({failed}) AS base_failed", f"NOT ({failed}) AND p_good >= 0.5 AS kept", "p_good",
     )

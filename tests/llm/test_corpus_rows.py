@@ -146,6 +146,24 @@ def test_quality_measures(docs, texts):
         assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_toxic_words_are_learned_from_labels(spark):
+    # Made-up texts: two invented insults, one of them with endings, among invented words.
+    random.seed(11)
+    plain = ["".join(random.choices("abcdefgh", k=7)) for _ in range(300)]
+    rows = []
+    for i in range(120):
+        insults = ["Grumpfel", "schnörz" + random.choice(["en", "te", "is"])] if i % 3 == 0 else []
+        rows.append((i, " ".join(random.choices(plain, k=60) + insults), int(i % 3 == 0)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    stems = quality_rules.toxic_stems(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+    assert stems == ["grumpfel", "schnörz"]
+    texts = ["schnörzal, GRUMPFEL", "one grumpfel", "angrumpfel unschnörz", None]
+    new = spark.createDataFrame([(i, t and " ".join(plain[:60]) + " " + t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.n_toxic_words, r.toxic_words) for r in quality_rules.judge(new, stems=stems).collect()}
+    assert found == {0: (2, -1), 1: (1, 0), 2: (0, 0), 3: (0, 0)}
+    assert quality_rules.toxic_stems(labelled, labelled.where("false").select("doc_id", "toxic")) == []
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers; the card number is a public test number.
     text = "é a@b.c_d@e.f 1.2.3.4.5 300.1.1.1 card 4111 1111-1111 1111, 4111111111111112 +1 (305) 555-1234 iban DE89370400440532013000 123-45-6789"
