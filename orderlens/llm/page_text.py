@@ -38,6 +38,9 @@ UNWANTED = re.compile(
     r"(?:^|[\W_])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav|navbar|navigation"
     r"|newsletter|notices?|popup|promos?|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widgets?)(?:$|[\W_])", re.I
 )
+# Elements whose content is text without markup, and those that separate text once nothing is left out.
+PLAIN = frozenset("title textarea".split())
+APART = SKIPPED - frozenset("script style svg".split()) | frozenset("legend optgroup option".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = frozenset(
     """address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li
@@ -60,8 +63,8 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def blocks(page: str) -> list[Block]:
-    """The blocks of a page outside skipped elements, in order."""
+def blocks(page: str, whole: bool = False) -> list[Block]:
+    """The blocks of a page outside skipped elements, in order; ``whole`` skips only scripts and styles."""
     out, block, at = [], Block(), 0
     stack: list[str] = []  # open elements that matter: skipped, main or link ones
     skipped = main = links = 0
@@ -85,7 +88,7 @@ def blocks(page: str) -> list[Block]:
         if not token[2]:
             continue
         closing, name = token[1], token[2].lower()
-        if name in BLOCK and not skipped:
+        if (name in BLOCK or (whole and name in APART)) and not skipped:
             out.append(block)
             block = Block(heading=name in ("h1", "h2", "h3", "h4", "h5", "h6") and not closing)
         if closing:
@@ -100,14 +103,19 @@ def blocks(page: str) -> list[Block]:
             continue
         if name in VOID or token[3].endswith("/"):
             continue
-        if name in RAW:
+        if name in RAW and (not whole or name in PLAIN or name in ("script", "style")):
             end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(page, pos)
+            if whole and name in PLAIN:
+                add(page[pos : end.start() if end else size])
+                out.append(block)
+                block = Block()
             pos = end.end() if end else size
             continue
         named = " ".join(ATTRIBUTE.findall(token[3])) if token[3] else ""
         outer_header = name == "header" and not main
         mark = ""
-        if name in SKIPPED or outer_header or (named and name not in ("html", "body", "article", "main") and UNWANTED.search(named)):
+        unwanted = name in SKIPPED or outer_header or (named and name not in ("html", "body", "article", "main") and UNWANTED.search(named))
+        if unwanted and not whole:
             mark = "skip"
         elif name in ("article", "main"):
             mark = "main"

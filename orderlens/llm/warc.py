@@ -3,7 +3,8 @@
 For each WARC ``response`` record two records are built that refer to it:
 
 - ``metadata`` lists the response's status line, its HTTP headers and its digest;
-- ``conversion`` holds the page as plain text, in UTF-8, for HTML and text responses.
+- ``conversion`` holds the page as plain text, in UTF-8, for HTML and text responses, menus,
+  forms and footers included.
 
 Both keep the target URI and date and name the response in WARC-Refers-To; their own
 ids follow from the response's id, so a rerun gives the same records.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -63,6 +65,54 @@ def read_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[: int(headers.get("Content-Length", len(rest)))]
 
 
+def _join_chunks(body: bytes) -> bytes:
+    """The body without chunk sizes; one that an archive stored without them stays as it is."""
+    parts, at = [], 0
+    while at < len(body):
+        try:
+            end = body.index(CRLF, at)
+            size = int(body[at:end].partition(b";")[0], 16)
+        except ValueError:
+            return b"".join(parts) if parts else body
+        if size <= 0:
+            break
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + 2 + size + 2
+    return b"".join(parts)
+
+
+def _inflate(body: bytes) -> bytes:
+    """The body decompressed from gzip, zlib or raw deflate, as far as it goes; other bytes stay as they are."""
+    for form in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        parts, rest = [], body
+        while rest:
+            stream = zlib.decompressobj(form)
+            try:
+                parts.append(stream.decompress(rest))
+            except zlib.error:
+                break
+            rest = stream.unused_data
+        if parts:
+            return b"".join(parts)
+    return body
+
+
+def decode_body(body: bytes, fields: list[tuple[str, str]]) -> bytes | None:
+    """Undo the content and transfer encodings that HTTP headers name; None if one of them is unknown."""
+    named = [v for kind in ("content-encoding", "transfer-encoding") for k, v in fields if k.lower() == kind]
+    for coding in reversed([x.strip().lower() for x in ",".join(named).split(",")]):
+        if coding == "chunked":
+            body = _join_chunks(body)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            body = _inflate(body)
+        elif coding not in ("", "identity"):
+            try:
+                body.decode()  # archives often store the decoded page under its old headers
+            except UnicodeDecodeError:
+                return None
+    return body
+
+
 def _plain_text(body: bytes, content_type: str) -> str | None:
     kind, _, rest = content_type.lower().partition(";")
     charset = rest.partition("charset=")[2].strip(" \"'") or "utf-8"
@@ -72,7 +122,7 @@ def _plain_text(body: bytes, content_type: str) -> str | None:
         text = body.decode(charset, "replace")
     except LookupError:
         text = body.decode("utf-8", "replace")
-    return text if kind.strip() == "text/plain" else "\n".join(b.text for b in blocks(text))
+    return text if kind.strip() == "text/plain" else "\n".join(b.text for b in blocks(text, whole=True))
 
 
 def derive_records(record: bytes | None) -> list[tuple]:
@@ -85,7 +135,8 @@ def derive_records(record: bytes | None) -> list[tuple]:
     payload = source.get("WARC-Payload-Digest", digest(body))
     notes = [("http-status", status), *((f"http-header-{k.lower()}", v) for k, v in fields), ("payload-digest", payload)]
     contents = {"metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in notes).encode())}
-    text = _plain_text(body, next((v for k, v in fields if k.lower() == "content-type"), ""))
+    page = decode_body(body, fields)
+    text = None if page is None else _plain_text(page, next((v for k, v in fields if k.lower() == "content-type"), ""))
     if text is not None:
         contents["conversion"] = ("text/plain; charset=utf-8", text.encode())
     out = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import math
 import os
@@ -243,6 +244,21 @@ def test_archive_records(spark):
     assert content.decode() == "café" and headers["WARC-Block-Digest"] == warc.digest(content) and headers["WARC-Refers-To"] == "<urn:x:1>"
 
 
+def test_archived_text_is_whole():
+    page = b"""<head><title>A &amp; B</title><style>p {}</style></head><nav><a href=x>Home</a></nav><form><p>Story<script>x</script>
+    <select><option>One<option>Two</select></form><div class="comments">Nice</div><footer>Contact</footer>"""
+    packed = gzip.compress(page)
+    chunked = b"".join(b"%x\r\n%s\r\n" % (len(x), x) for x in (packed[:50], packed[50:])) + b"0\r\n\r\n"
+    bodies = [("", page), ("Content-Encoding: gzip\r\n", packed), ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n", chunked)]
+    bodies.append((bodies[-1][0], page))  # stored decoded, under the headers it was sent with
+    for headers, body in bodies:
+        http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{headers}\r\n".encode() + body
+        records = warc.derive_records(warc.write_record({"WARC-Type": "response", "WARC-Record-ID": "<urn:x:1>"}, http))
+        assert records[1][-1].decode().split("\n") == ["A & B", "Home", "Story", "One", "Two", "Nice", "Contact"]
+    unknown = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: br\r\n\r\n\xff\xfe\x00"
+    assert len(warc.derive_records(warc.write_record({"WARC-Type": "response", "WARC-Record-ID": "<urn:x:1>"}, unknown))) == 1
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert ngram_join.linked_groups(none).count() == repeated_passages.drop_repeats(none).count() == 0
