@@ -4,6 +4,7 @@ A page is cut into blocks at block-level tags.  Parts that are never main text
 (scripts, styles, forms, menus, and elements whose class or id says advert, cookie
 notice, comments and the like) are left out.  The first pass classifies each block by length,
 link density and stop-word density; short blocks without a clear sign stay open.
+Where a page has hardly any known stop words, or no block has enough of them, length and link density decide alone.
 The second pass gives open blocks the label of their nearest decided neighbours.
 Inside an ``article`` or ``main`` element a block is main text unless it is
 mostly links, and such an element, where there is one, decides for the rest.
@@ -47,6 +48,8 @@ BLOCK = frozenset(
     main ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 WORD = re.compile(r"[^\W\d_]+")
+# Chinese, Japanese and Korean characters, each of which says about as much as three letters.
+WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 SHORT, LONG = 70, 200
 GOOD, BAD, OPEN = 1, -1, 0
 
@@ -132,6 +135,11 @@ def blocks(page: str, whole: bool = False) -> list[Block]:
     return [b for b in out if b.text]
 
 
+def stop_density(text: str) -> float:
+    words = WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words) + len(WIDE.findall(text)))
+
+
 def first_pass(block: Block) -> int:
     text = block.text
     if block.linked > (0.8 if block.main else 0.3) * len(text):
@@ -142,19 +150,28 @@ def first_pass(block: Block) -> int:
         return BAD
     if len(text) < SHORT:
         return OPEN
-    words = WORD.findall(text.lower())
-    density = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+    density = stop_density(text)
     if density >= 0.25:
         return GOOD
     return OPEN if density >= 0.1 or len(text) < LONG else BAD
 
 
+def by_length(block: Block, label: int) -> int:
+    """The label of a block in a language without known stop words, from the label of the first pass."""
+    text = block.text
+    if block.linked > 0.3 * len(text) or "©" in text:
+        return label
+    return GOOD if len(text) + 2 * len(WIDE.findall(text)) >= SHORT else OPEN
+
+
 def main_text(page: str | None) -> str:
     """The main text of a page, its blocks joined by a space; a null or empty page has none."""
     found = blocks(page or "")
     if any(b.main for b in found):
         found = [b for b in found if b.main]
     labels = [first_pass(b) for b in found]
+    if not any(b.main for b in found) and (GOOD not in labels or stop_density(" ".join(b.text for b in found)) < 0.1):
+        labels = [by_length(b, label) for b, label in zip(found, labels)]
     before, last = [], (BAD, len(found) + 1)
     for label in labels:
         last = (label, 0) if label else (last[0], last[1] + 1)

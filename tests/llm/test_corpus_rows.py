@@ -233,6 +233,18 @@ def test_page_text():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<script>never closed") == ""
 
 
+@pytest.mark.parametrize("story", [
+    "Wczoraj wieczorem mieszkańcy miasteczka spotkali się przy moście, żeby wspólnie posprzątać brzeg rzeki przed świętem. " * 3,
+    "Вчера вечером жители городка собрались у моста, чтобы вместе убрать берег реки перед праздником.",
+    "昨天晚上，镇上的居民聚集在桥边，一起清理河岸，为即将到来的节日做准备。",
+])
+def test_page_text_in_other_languages(story):
+    page = f"<div><a href=x>{story}</a></div><div><p>{story}</p><p>{story}</p></div><div>© {story}</div>"
+    assert page_text.main_text(page) == f"{story.strip()} {story.strip()}"
+    quote = "It was the end of the day, and the people of the town went to the house by the river."
+    assert page_text.main_text(f"<p>{story * 9}</p><p>{quote}</p>") == f"{' '.join((story * 9).split())} {quote}"
+
+
 def test_archive_records(spark):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Long: a\r\n b\r\n\r\n<p>caf\xe9</p>"
     source = {"WARC-Type": "response", "WARC-Record-ID": "<urn:x:1>", "WARC-Target-URI": "http://x.example/", "WARC-Date": "2024-01-01T00:00:00Z"}
