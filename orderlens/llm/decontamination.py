@@ -8,6 +8,8 @@ looking up all such neighbours of each block finds every item within the radius.
 The items found are then compared exactly: a match needs a weighted Jaccard
 similarity of ``SIMILARITY``.
 
+A text shorter than an item is compared with it as one window.
+
 A window with that similarity has at least that share of its shingles in the
 benchmark.  Windows with less are skipped before they are fingerprinted, which
 loses nothing and leaves few to do.
@@ -116,7 +118,13 @@ class ItemIndex:
             return []
         maybe = shingles[hit]
         hit[hit] = self.known[np.minimum(np.searchsorted(self.known, maybe), len(self.known) - 1)] == maybe
-        best: dict[int, tuple[float, int]] = {}
+        best: dict[int, tuple[float, int, int]] = {}
+        for n in self.by_length:
+            if len(shingles) < n and hit.sum() >= SIMILARITY * n:
+                for _, i in self.within(n, _fingerprints(_signs(shingles).sum(axis=0)[None])):
+                    same = similarity(shingles, self.shingles[i])
+                    if same >= SIMILARITY:
+                        best[i] = (same, 0, len(shingles))
         for first, end in self.regions(hit) if hit.any() else ():
             total = np.concatenate([[0], np.cumsum(hit[first:end])])
             if total[-1] < SIMILARITY * min(self.by_length):
@@ -129,11 +137,11 @@ class ItemIndex:
                 for k, i in self.within(n, _fingerprints(sums[starts + n] - sums[starts])) if len(starts) else ():
                     at = first + int(starts[k])
                     same = similarity(shingles[at : at + n], self.shingles[i])
-                    if same >= SIMILARITY and same > best.get(i, (0, 0))[0]:
-                        best[i] = (same, at)
+                    if same >= SIMILARITY and same > best.get(i, (0,))[0]:
+                        best[i] = (same, at, n)
         return [
-            {"item_id": self.ids[i], "first_word": at, "n_words": len(self.shingles[i]) + SHINGLE - 1, "similarity": same}
-            for i, (same, at) in sorted(best.items())
+            {"item_id": self.ids[i], "first_word": at, "n_words": n + SHINGLE - 1, "similarity": same}
+            for i, (same, at, n) in sorted(best.items())
         ]
 
 

@@ -222,6 +222,15 @@ def test_benchmark_matches(spark):
     assert {r.n for r in none.collect()} == {0}
 
 
+def test_texts_shorter_than_a_benchmark_item():
+    item = [f"item{i}" for i in range(40)]
+    index = decontamination.ItemIndex([7], [" ".join(item)])
+    for words, similarity in ((item[:38], 34 / 36), (item[3:], 33 / 36), (item[:20], None)):
+        shingles = decontamination.fold_words(pa.array([" ".join(words)])).windows(decontamination.SHINGLE)
+        expected = [{"item_id": 7, "first_word": 0, "n_words": len(words), "similarity": similarity}] if similarity else []
+        assert index.matches(shingles) == expected
+
+
 def test_page_text():
     page = """<html><head><title>T</title><script>var a = "<p>";</script></head><body><header>Site</header><div id="menu"><a href=x>Home</a></div>
     <div class="content"><h2>A &amp; title</h2><p>This is the first paragraph of the story, and it is long enough to hold the words that we look for.</p>
