@@ -18,8 +18,14 @@ from orderlens.llm.tables import Workspace, read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the identified language; drop documents without any (no text or no letters)."""
-    found = language_id.language(F.col("text"), language_id.train(docs))["lang"]
+    """Set ``lang`` to the identified language; drop documents without any (no text or no letters).
+
+    Without any labelled document to learn from, texts with letters stay and are undetermined.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.withColumn("lang", F.lit(language_id.UNDETERMINED)).where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.language(F.col("text"), model)["lang"]
     return docs.withColumn("lang", found).where(F.col("lang") != language_id.UNDETERMINED)
 
 

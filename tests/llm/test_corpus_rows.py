@@ -16,6 +16,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlens.llm import (
     decontamination,
     language_id,
@@ -192,6 +193,11 @@ def test_languages(spark, data_root):
     assert language_id.train(docs.where("false")).languages == []
 
 
+def test_texts_stay_without_language_labels(spark):
+    docs = spark.createDataFrame([(1, "a text", None), (2, "12 !", None), (3, None, None), (4, "été", None)], "doc_id long, text string, lang string")
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {(1, "und"), (4, "und")}
+
+
 def test_unseen_words_take_their_longest_known_ngrams(monkeypatch):
     monkeypatch.setattr(language_id, "WORDS_AT_ONCE", 2)
     monkeypatch.setattr(language_id, "KEPT_WORDS", 3)
