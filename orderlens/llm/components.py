@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import Workspace
@@ -20,9 +20,10 @@ def connected(links: DataFrame, space: Workspace) -> DataFrame:
         near = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
         step = labels.join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("label"))
         jump = labels.select(F.col("id").alias("label"), F.col("component").alias("next"))
-        new = space.save(step.join(jump, "label", "left").select("id", "old", F.least("label", "next").alias("component")))
-        changed = new.where("component <> old").limit(1).count()
+        step = step.join(jump, "label", "left").select("id", "old", F.least("label", "next").alias("component"))
+        changes = Observation()
+        new = space.save(step.observe(changes, F.count_if(F.col("component") != F.col("old")).alias("n")))
         space.drop(labels)
         labels = new
-        if not changed:
+        if not changes.get["n"]:
             return new.select("id", "component")

@@ -34,7 +34,6 @@ from orderlens.llm.hashing import LOWER, WORD_BYTES, chunks, hash_words, mix, sp
 from orderlens.llm.tables import Workspace, id_and_text, read_table
 
 BUCKETS = 1 << 20
-SLICE = 4096
 BINS = 64
 
 Batches = Iterator[pa.RecordBatch]
@@ -56,23 +55,21 @@ def _lists(values: list[np.ndarray], kind: type) -> pa.ListArray:
 
 
 def _bucket_counts(size: int) -> Callable[[Batches], Batches]:
-    """(slice, n): how many sets of the partition have an n-gram in each hash bucket, in slices of SLICE buckets."""
+    """(bucket, n): how many sets of the partition have an n-gram in each hash bucket, empty ones left out."""
 
     def run(batches: Batches) -> Batches:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for _, sets in _sets(batch, size):
                 total += np.bincount((np.concatenate([np.empty(0, np.uint64), *sets]) & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS // SLICE, dtype=np.int32)), _lists([*total.reshape(-1, SLICE)], np.int64)], names=["slice", "n"])
+        used = np.flatnonzero(total)
+        for first in range(0, len(used), 1 << 16):
+            part = used[first : first + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], names=["bucket", "n"])
 
     return run
 
 
-def _add_counts(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-    total = np.reshape(rows["n"].combine_chunks().flatten().to_numpy(), (-1, SLICE)).sum(axis=0)
-    return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "n": _lists([total], np.int64)})
-
-
 def _signatures(size: int, percent: int, weights: np.ndarray) -> Callable[[Batches], Batches]:
     """(id, n, low, high, prefix, bins): size, 128-bit digest, first n-grams in the global order, histogram."""
 
@@ -110,14 +107,10 @@ class _Join:
         self.space = Workspace(rows.sparkSession, "ngram-join")
 
     def signatures(self) -> DataFrame:
-        kind = "slice int, n array<bigint>"
-        counts = self.rows.select("text").mapInArrow(_bucket_counts(self.size), kind)
-        # In two steps, so that a task adds up few partitions' counts however many there are.
-        counts = counts.groupBy("slice", F.spark_partition_id() % 64).applyInArrow(_add_counts, kind).groupBy("slice").applyInArrow(_add_counts, kind)
+        counts = self.rows.select("text").mapInArrow(_bucket_counts(self.size), "bucket int, n bigint")
+        counts = counts.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
         weights = np.zeros(BUCKETS, np.int64)
-        for batch in counts.toArrow().to_batches():
-            for part, n in zip(batch["slice"].to_pylist(), batch["n"]):
-                weights[part * SLICE : (part + 1) * SLICE] = n.values
+        weights[np.asarray(counts["bucket"])] = np.asarray(counts["n"])
         schema = f"id {self.id_type}, n bigint, low bigint, high bigint, prefix array<bigint>, bins array<smallint>"
         return self.space.save(self.rows.mapInArrow(_signatures(self.size, self.percent, weights), schema))
 
@@ -186,10 +179,12 @@ def linked_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     mixed = spread.where("least <> most").selectExpr("group AS a_group", "group AS b_group")
     a, b = (sets.selectExpr(f"group AS {x}_group", f"id AS {x}", f"n AS {x}n", f"bins AS {x}_bins", f"component AS {x}_component") for x in "ab")
     pairs = pairs.unionByName(mixed).distinct().join(a, "a_group").join(b, "b_group").where("a_component <> b_component").where(job.near())
+    # These links join whole components.
     more = job.linked(pairs)
-    labels = connected(links.unionByName(more), job.space)
+    a, b = (sets.select(F.col("id").alias(x), F.col("component").alias(f"{x}_component")) for x in "ab")
+    joined = connected(more.join(a, "a").join(b, "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b")), job.space)
 
-    found = sets.select("low", "high", "n", "id").join(labels, "id", "left").select("low", "high", "n", F.coalesce("component", "id").alias("component"))
+    found = sets.join(joined.toDF("component", "joined"), "component", "left").select("low", "high", "n", F.coalesce("joined", "component").alias("component"))
     return signatures.select("id", "low", "high", "n").join(found, ["low", "high", "n"], "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")
     )
