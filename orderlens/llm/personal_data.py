@@ -64,18 +64,36 @@ def _literal(text: str) -> str:
 
 def _per_kind(expression: str, suffix: str = "") -> list[str]:
     """``expression`` for the column of each kind, evaluated only where that kind has matches."""
-    return [f"CASE WHEN size({k.name}) > 0 THEN {expression.format(k=k.name, pattern=_literal(k.pattern))} END AS {k.name}{suffix}" for k in KINDS]
+    return [f"CASE WHEN size({k.name}) > 0 THEN {expression.replace('{k}', k.name).replace('{pattern}', _literal(k.pattern))} END AS {k.name}{suffix}" for k in KINDS]
+
+
+ADD, GREATEST = "(s, y) -> s + y", "(s, y) -> greatest(s, y)"
+
+
+def _blocks(values: str, fold: str) -> str:
+    """SQL: each 64 numbers of an array folded into one."""
+    return f"transform(sequence(0, (size({values}) - 1) div 64), b -> aggregate(slice({values}, b * 64 + 1, 64), 0, {fold}))"
+
+
+def _before(blocks: str, fold: str) -> str:
+    """SQL: for each block, all blocks before it folded into one number."""
+    return f"transform({blocks}, (x, b) -> aggregate(slice({blocks}, 1, b), 0, {fold}))"
+
+
+def _running(values: str, before: str, fold: str, count: str) -> str:
+    """SQL: the first numbers of an array folded into one, up to ``count`` numbers of the block that holds place i."""
+    return f"aggregate(slice({values}, i div 64 * 64 + 1, {count}), {before}[i div 64], {fold})"
 
 
 def _spans(k: Kind) -> str:
-    """SQL for the valid spans of a kind.  A match ends where the texts and matches up to it end:
-    the sum of the whole blocks of 64 lengths before it, and of those in its own block."""
-    n, add = k.name, "0, (s, y) -> s + y"
-    end = f"aggregate(slice({n}_blocks, 1, i div 64), {add}) + aggregate(slice({n}_lengths, i div 64 * 64 + 1, i % 64 + 1), {add})"
+    """SQL for the valid spans of a kind.  A match ends where the texts and matches up to it end."""
+    n = k.name
+    end = _running(f"{n}_lengths", f"{n}_before", ADD, "i % 64 + 1")
     near = f"lower(concat(right({n}_gaps[i], {NEAR}), ' ', left({n}_gaps[i + 1], {NEAR})))"
     score = f"{k.score}D + IF({near} RLIKE {_literal(f'(^|[^a-z])({k.context})')}, 0.3D, 0D)"
     found = f"transform({n}, (m, i) -> named_struct('m', m, 'd', regexp_replace(m, '[^0-9]', ''), 'end', {end}, 'score', {score}))"
-    return f"""CASE WHEN size({n}) > 0 THEN transform(filter({found}, x -> x.score >= {MIN_SCORE} AND {k.valid}),
+    # Spark computes a column that is used in one place only there, here once per match.  So each is used twice.
+    return f"""CASE WHEN size({n}) > 0 AND size({n}_before) > 0 THEN transform(filter({found}, x -> x.score >= {MIN_SCORE} AND {k.valid}),
         x -> named_struct('kind', '{n}', 'start', x.end - length(x.m), 'end', x.end, 'score', x.score)) END"""
 
 
@@ -90,8 +108,8 @@ def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = rows.selectExpr("*", *[f"CASE WHEN {k.hint} THEN regexp_extract_all(text, {_literal(k.pattern)}, 0) END AS {k.name}" for k in KINDS])
     rows = rows.selectExpr("*", *_per_kind("split(text, {pattern}, -1)", "_gaps"))
     rows = rows.selectExpr("*", *_per_kind("transform({k}, (m, i) -> length(m) + length({k}_gaps[i]))", "_lengths"))
-    blocks = "transform(sequence(0, (size({k}) - 1) div 64), b -> aggregate(slice({k}_lengths, b * 64 + 1, 64), 0, (s, y) -> s + y))"
-    rows = rows.selectExpr("*", *_per_kind(blocks, "_blocks"))
+    rows = rows.selectExpr("*", *_per_kind(_blocks("{k}_lengths", ADD), "_blocks"))
+    rows = rows.selectExpr("*", *_per_kind(_before("{k}_blocks", ADD), "_before"))
     empty = "cast(array() AS array<struct<kind: string, start: int, end: int, score: double>>)"
     return rows.selectExpr("row.*", f"concat({', '.join(f'coalesce({_spans(k)}, {empty})' for k in KINDS)}) AS personal_spans")
 
@@ -99,15 +117,24 @@ def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def mask(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace each span that ``find`` reports by its kind in brackets, e.g. ``[EMAIL]``.
 
-    Where spans overlap, the first one's mask stands for both.  All columns stay.
+    Where spans overlap, the mask of the first one, or of the longest of those, stands for all.  All columns stay.
     """
     found = find(docs, text_col)
-    masked = f"""CASE WHEN size(personal_spans) > 0 THEN aggregate(array_sort(personal_spans, (a, b) -> a.start - b.start),
-        named_struct('text', '', 'at', 0),
-        (s, x) -> named_struct('text', IF(x.start >= s.at, concat(s.text, substring(`{text_col}`, s.at + 1, x.start - s.at), '[', upper(x.kind), ']'), s.text),
-                               'at', greatest(s.at, x.end)),
-        s -> concat(s.text, substring(`{text_col}`, s.at + 1))) ELSE `{text_col}` END"""
-    return found.withColumn(text_col, F.expr(masked)).drop("personal_spans")
+    rows = found.select(F.struct(*[F.col(f"`{c}`") for c in found.columns if c != "personal_spans"]).alias("row"), F.col(text_col).alias("text"), "personal_spans")
+    rows = rows.selectExpr(
+        "row", "text", "sort_array(transform(personal_spans, x -> struct(x.start AS start, -x.end AS back, x.kind AS kind))) AS spans",
+        # Pieces of the text, because reaching a place in a string takes time in proportion to it.
+        "CASE WHEN size(personal_spans) > 0 THEN regexp_extract_all(text, '(?s).{1,256}', 0) END AS pieces",
+    )
+    rows = rows.selectExpr("*", "transform(spans, x -> -x.back) AS ends")
+    rows = rows.selectExpr("*", f"CASE WHEN size(ends) > 0 THEN {_blocks('ends', GREATEST)} END AS blocks")
+    rows = rows.selectExpr("*", f"CASE WHEN size(ends) > 0 THEN {_before('blocks', GREATEST)} END AS before")
+    rows = rows.selectExpr("*", f"CASE WHEN size(before) > 0 THEN transform(spans, (x, i) -> {_running('ends', 'before', GREATEST, 'i % 64')}) END AS done")
+    between = "substring(array_join(slice(pieces, done[i] div 256 + 1, x.start div 256 - done[i] div 256 + 1), ''), done[i] % 256 + 1, x.start - done[i])"
+    parts = f"transform(spans, (x, i) -> IF(x.start >= done[i], concat({between}, '[', upper(x.kind), ']'), ''))"
+    masked = f"CASE WHEN size(spans) > 0 AND size(done) > 0 AND size(pieces) > 0 THEN concat(array_join({parts}, ''), substring(text, array_max(ends) + 1)) ELSE text END"
+    row = rows.select(F.col("row").withField(f"`{text_col}`", F.expr(masked)).alias("row"))
+    return row.select("row.*")
 
 
 def _listed(spans: str) -> str:

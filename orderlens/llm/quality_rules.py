@@ -3,8 +3,9 @@
 Each rule votes 1 (good), -1 (bad) or 0 (abstains).  Expectation-maximisation
 estimates how often a good and a bad document gets each vote, from the counts of
 the vote patterns over all documents, and a document is kept if the posterior
-probability that it is good is at least one half.  So one failed rule of low
-accuracy does not remove a document, and several do.
+probability that it is good is at least one half.  No vote counts as fully
+reliable: each fault is watched by two rules, and one bad vote among good ones
+does not remove a document.
 
 There are at most 3 ** len(RULES) patterns, so their counts are a small table
 whatever the number of documents.
@@ -26,86 +27,87 @@ from orderlens.llm.tables import Workspace, id_and_text, read_table
 
 SPACE = r"[\\x20\\x09-\\x0D]+"
 STEM = (3, 8)  # letters of a word's beginning, at least and at most
+LABELLED = 30_000  # labelled documents that toxic words are learned from, at most
 TOXIC_SHARE = 0.8  # of the labelled documents that hold a toxic stem
+PACKED = 50_000
+MOST = 4.0  # log-odds that one vote adds or takes, at most
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``vote`` is SQL over the measures.  ``bad`` and ``good`` are the chances of votes (-1, 0, 1) to start from.
-
-    A ``fixed`` rule keeps them: its fault is rare and unrelated to the other rules, so agreement
-    with them says nothing about its accuracy.
-    """
+    """``vote`` is SQL over the measures.  ``bad`` and ``good`` are the chances of votes (-1, 0, 1) to start from."""
 
     name: str
     vote: str
-    bad: tuple[float, float, float] = (0.25, 0.05, 0.7)
-    good: tuple[float, float, float] = (0.0005, 0.03, 0.9695)
-    fixed: bool = False
+    bad: tuple[float, float, float] = (0.3, 0.1, 0.6)
+    good: tuple[float, float, float] = (0.01, 0.04, 0.95)
+
+
+def _rule(name: str, bad: str, good: str) -> Rule:
+    return Rule(name, f"CASE WHEN {bad} THEN -1 WHEN {good} THEN 1 ELSE 0 END")
 
 
 RULES = [
-    Rule("symbols", "CASE WHEN n_symbols > 0.1 * n_words THEN -1 WHEN n_symbols <= 0.02 * n_words THEN 1 ELSE 0 END"),
-    Rule("repeated_lines", "CASE WHEN n_dup_lines > greatest(2, 0.3 * n_lines) THEN -1 WHEN n_dup_lines <= greatest(2, 0.15 * n_lines) THEN 1 ELSE 0 END"),
-    Rule("repeated_words", "CASE WHEN n_repeat_words > 0.4 * n_words THEN -1 WHEN n_repeat_words <= 0.25 * n_words THEN 1 ELSE 0 END"),
-    Rule("word_length", "CASE WHEN word_chars NOT BETWEEN 2.5 * n_words AND 12 * n_words THEN -1 WHEN word_chars BETWEEN 3.5 * n_words AND 9 * n_words THEN 1 ELSE 0 END"),
-    Rule("capitals", "CASE WHEN n_capitals > 0.4 * word_chars THEN -1 WHEN n_capitals <= 0.15 * word_chars THEN 1 ELSE 0 END"),
-    Rule("punctuation", "CASE WHEN n_marks > 0.08 * word_chars THEN -1 WHEN n_marks <= 0.05 * word_chars THEN 1 ELSE 0 END"),
-    Rule("toxic_words", "IF(n_toxic_words > greatest(1, 0.002 * n_words), -1, 0)", (0.2, 0.8, 0.0), (1e-6, 1.0, 0.0), True),
+    _rule("symbols", "n_symbols > 0.1 * n_words", "n_symbols <= 0.02 * n_words"),
+    _rule("punctuation", "n_marks > 0.08 * word_chars", "n_marks <= 0.05 * word_chars"),
+    _rule("capitals", "n_capitals > 0.4 * word_chars", "n_capitals <= 0.15 * word_chars"),
+    _rule("word_length", "word_chars NOT BETWEEN 2.5 * n_words AND 12 * n_words", "word_chars BETWEEN 3.5 * n_words AND 9 * n_words"),
+    _rule("repeated_words", "n_repeat_words > 0.4 * n_words", "n_repeat_words <= 0.25 * n_words"),
+    _rule("varied_words", "n_distinct < least(0.25 * n_words, 200)", "n_distinct >= least(0.4 * n_words, 300)"),
+    _rule("repeated_lines", "n_dup_lines > greatest(2, 0.3 * n_lines)", "n_dup_lines <= greatest(2, 0.15 * n_lines)"),
+    _rule("toxic_words", "n_toxic > greatest(1, 0.002 * n_words)", "n_toxic = 0"),
+    _rule("toxic_variety", "n_toxic_stems > 1 + n_words / 5000", "n_toxic_stems = 0"),
 ]
 
 
 def toxic_stems(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
     """Beginnings of words that mark a document as toxic, learned from ``labels`` (``id_col``, ``toxic`` 0 or 1).
 
-    A stem counts if at least five toxic documents and one in a hundred hold it, which bounds the
-    list at any corpus size, and few others do.  Of stems found in the same documents the longest
+    At most ``LABELLED`` documents are read, picked by a hash of their ids.  A stem counts if at least
+    five toxic documents hold it and few others do.  Of stems found in the same documents the longest
     stays, so that "idiot" does not turn into "idi".
     """
-    known = labels.where("toxic is not null").select(F.col(id_col).alias("id"), "toxic")
-    texts = Workspace(docs.sparkSession, "toxic-words").save(id_and_text(docs, id_col, text_col).join(known, "id").select("text", "toxic"))
+    known = labels.where("toxic in (0, 1)").select(F.col(id_col).alias("id"), "toxic").orderBy(F.xxhash64(id_col), "toxic").limit(LABELLED)
     low, high = STEM
     words = rf"filter(array_distinct(split(lower(text), '[^\\p{{L}}]+')), w -> length(w) >= {low})"
     stems = f"explode(array_distinct(flatten(transform({words}, w -> transform(sequence({low}, least({high}, length(w))), k -> left(w, k)))))) AS stem"
-    toxic = texts.where("toxic = 1")
-    least = max(5, 0.01 * toxic.count())
-    often = {r["stem"]: r["count"] for r in toxic.selectExpr(stems).groupBy("stem").count().where(F.col("count") >= least).collect()}
-    if not often:
-        return []
-    wanted = docs.sparkSession.createDataFrame([(x,) for x in often], "stem string")
-    others = texts.where("toxic = 0").selectExpr(stems).join(F.broadcast(wanted), "stem").groupBy("stem").count()
-    clean = {r["stem"]: r["count"] for r in others.collect()}
-    found = {x: n for x, n in often.items() if n >= TOXIC_SHARE * (n + clean.get(x, 0))}
-    found = found.keys() - {x[:-1] for x, n in found.items() if n >= 0.8 * often.get(x[:-1], math.inf)}
+    held = id_and_text(docs, id_col, text_col).join(F.broadcast(known), "id").selectExpr("toxic", stems)
+    counts = held.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).where("toxic >= 5")
+    often = {r["stem"]: (r["toxic"], r["all"]) for r in counts.where(f"toxic >= {TOXIC_SHARE / 2} * all").collect()}
+    found = {x: n for x, (n, held_by) in often.items() if n >= TOXIC_SHARE * held_by}
+    found = found.keys() - {x[:-1] for x, n in found.items() if n >= 0.8 * often.get(x[:-1], (math.inf, 0))[0]}
     return sorted(x for x in found if not any(x[:k] in found for k in range(low, len(x))))
 
 
-def _count_stems(stems: Sequence[str]) -> str:
-    """SQL for the number of words in ``text`` that begin with one of the stems."""
+def _find_stems(stems: Sequence[str]) -> str:
+    """SQL for the beginnings of words in ``text`` that are among the stems."""
     if not stems:
-        return "0"
+        return "cast(array() AS array<string>)"
     by_letter: dict[str, list[str]] = {}
     for stem in stems:
         by_letter.setdefault(stem[0], []).append(stem[1:])
     choices = "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items())
-    return rf"regexp_count(lower(text), '(?<!\\p{{L}})(?:{choices})')"
+    return rf"regexp_extract_all(lower(text), '(?<!\\p{{L}})(?:{choices})', 0)"
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stems: Sequence[str] = ()) -> DataFrame:
     """Counts over each whole text that the rules judge; a null text counts as empty.
 
     ``n_repeat_words`` counts the words in three-word windows that occur twice or more in
-    the text.  Each window becomes ``hash * n + position``, so that sorting brings equal
-    windows together and keeps their places.
+    the text.  Windows are sorted by hash, which brings equal ones together.  A text of up to
+    ``PACKED`` words packs hash and place into one number, which sorts faster; in longer texts
+    too few bits would be left for the hash.
     """
     rows = id_and_text(docs, id_col, text_col).selectExpr("id", "coalesce(text, '') AS text")
     rows = rows.selectExpr("*", f"array_remove(split(text, '{SPACE}'), '') AS words", r"filter(split(text, '\n'), x -> x RLIKE '[^\\x20\\x09-\\x0D]') AS lines")
     rows = rows.selectExpr("*", "size(words) AS n", "array_join(words, '') AS joined", "transform(words, x -> xxhash64(x)) AS hashes")
-    window = "pmod(xxhash64(hashes[i], hashes[i + 1], hashes[i + 2]), 9223372036854775807 div n - 1) * n + i"
-    rows = rows.selectExpr("*", f"CASE WHEN n > 3 THEN sort_array(transform(sequence(0, n - 3), i -> {window})) END AS windows")
-    rows = rows.selectExpr("*", "transform(windows, x -> x div n) AS keys")
-    again = "filter(windows, (x, i) -> keys[i] <=> get(keys, i - 1) OR keys[i] <=> get(keys, i + 1))"
-    rows = rows.selectExpr("*", f"transform({again}, x -> x % n) AS places")
+    window = "xxhash64(hashes[i], hashes[i + 1], hashes[i + 2])"
+    packed = f"sort_array(transform(sequence(0, n - 3), i -> pmod({window}, 9223372036854775807 div n - 1) * n + i))"
+    pairs = f"sort_array(transform(sequence(0, n - 3), i -> struct({window} AS key, i AS place)))"
+    rows = rows.selectExpr("*", f"CASE WHEN n BETWEEN 4 AND {PACKED} THEN {packed} END AS packed", f"CASE WHEN n > {PACKED} THEN {pairs} END AS pairs")
+    rows = rows.selectExpr("*", "coalesce(transform(packed, x -> x div n), pairs.key) AS keys", "coalesce(transform(packed, x -> int(x % n)), pairs.place) AS found")
+    rows = rows.selectExpr("*", "filter(found, (x, i) -> keys[i] <=> get(keys, i - 1) OR keys[i] <=> get(keys, i + 1)) AS places")
+    rows = rows.selectExpr("*", f"{_find_stems(stems)} AS toxic")
     return rows.selectExpr(
         f"id AS `{id_col}`",
         "cast(n AS bigint) AS n_words",
@@ -116,7 +118,9 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ste
         "cast(size(lines) AS bigint) AS n_lines",
         r"cast(length(regexp_replace(joined, '[^\\p{Lu}]+', '')) AS bigint) AS n_capitals",
         r"cast(length(regexp_replace(joined, '[\\p{L}\\p{N}]+', '')) AS bigint) AS n_marks",
-        f"cast({_count_stems(stems)} AS bigint) AS n_toxic_words",
+        "cast(size(array_distinct(hashes)) AS bigint) AS n_distinct",
+        "size(toxic) AS n_toxic",
+        "size(array_distinct(toxic)) AS n_toxic_stems",
     )
 
 
@@ -127,23 +131,25 @@ def fit(votes: DataFrame, rules: list[Rule] = RULES, rounds: int = 50, weight: f
     of the documents, which keeps the two classes from trading places.
     """
     patterns = [(tuple(r[: len(rules)]), r["count"]) for r in votes.groupBy(*[r.name for r in rules]).count().collect()]
+    return fit_patterns(patterns, rules, rounds, weight)
+
+
+def fit_patterns(patterns: list[tuple[tuple[int, ...], int]], rules: list[Rule], rounds: int, weight: float) -> tuple[float, list[dict[int, float]]]:
+    """``fit`` for the numbers of documents with each pattern of votes."""
     total = sum(n for _, n in patterns)
     good, chances = 0.9, [(dict(zip((-1, 0, 1), r.bad)), dict(zip((-1, 0, 1), r.good))) for r in rules]
     start = chances
 
     def odds() -> tuple[float, list[dict[int, float]]]:
-        return math.log(good / (1 - good)), [{v: math.log((g[v] + 1e-9) / (b[v] + 1e-9)) for v in b} for b, g in chances]
+        return math.log(good / (1 - good)), [{v: max(-MOST, min(MOST, math.log(g[v] / b[v]))) for v in b} for b, g in chances]
 
     for _ in range(rounds if total else 0):
         prior, added = odds()
-        share = [1 / (1 + math.exp(-max(-500, min(500, prior + sum(a[v] for a, v in zip(added, p)))))) for p, _ in patterns]
+        share = [1 / (1 + math.exp(-prior - sum(a[v] for a, v in zip(added, p)))) for p, _ in patterns]
         sums = sum(s * n for s, (_, n) in zip(share, patterns))
         good = (sums + 0.9 * weight * total) / (total * (1 + weight))
         chances = []
-        for k, rule in enumerate(rules):
-            if rule.fixed:
-                chances.append(start[k])
-                continue
+        for k in range(len(rules)):
             bad_votes, good_votes = ({v: weight * total * x for v, x in side.items()} for side in start[k])
             for s, (p, n) in zip(share, patterns):
                 good_votes[p[k]] += s * n

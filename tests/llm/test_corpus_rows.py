@@ -146,6 +146,7 @@ def test_quality_measures(docs, texts):
         repeated = {x for k, w in enumerate(windows) if often[w] > 1 for x in range(k, k + 3)}
         lines = [x for x in text.split("\n") if WORD.search(x)]
         assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert (r.n_symbols, r.n_distinct) == (len(re.findall(r"[#*$%&|<>]", text)), len(set(words)))
 
 
 def test_toxic_words_are_learned_from_labels(spark):
@@ -161,8 +162,8 @@ def test_toxic_words_are_learned_from_labels(spark):
     assert stems == ["grumpfel", "schnörz"]
     texts = ["schnörzal, GRUMPFEL", "one grumpfel", "angrumpfel unschnörz", None]
     new = spark.createDataFrame([(i, t and " ".join(plain[:60]) + " " + t) for i, t in enumerate(texts)], "doc_id long, text string")
-    found = {r.doc_id: (r.n_toxic_words, r.toxic_words) for r in quality_rules.judge(new, stems=stems).collect()}
-    assert found == {0: (2, -1), 1: (1, 0), 2: (0, 0), 3: (0, 0)}
+    found = {r.doc_id: (r.n_toxic, r.n_toxic_stems, r.toxic_words, r.toxic_variety) for r in quality_rules.judge(new, stems=stems).collect()}
+    assert found == {0: (2, 2, -1, -1), 1: (1, 1, 0, 0), 2: (0, 0, 1, 1), 3: (0, 0, 1, 1)}
     assert quality_rules.toxic_stems(labelled, labelled.where("false").select("doc_id", "toxic")) == []
 
 
