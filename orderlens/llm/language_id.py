@@ -133,7 +133,8 @@ class _WordScores:
 
     def best(self, text: str | None) -> tuple[str, float]:
         words = WORD.findall(text.lower()) if text else []
-        if not words or not self.model.languages:
+        # Numerals such as "½" match as words, but are not letters.
+        if not self.model.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
         if self.used > KEPT_WORDS + len(self.model.scores):
             self.forget()

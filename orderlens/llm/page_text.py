@@ -32,13 +32,17 @@ STOP_WORDS = frozenset(
     qui sa ses son sont sur une vous""".split()
 )
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 RAW = frozenset("script style textarea title noscript iframe".split())
 SKIPPED = RAW | frozenset("head nav footer aside form button select svg template menu dialog".split())
-UNWANTED = re.compile(
-    r"(?:^|[\W_])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav|navbar|navigation"
-    r"|newsletter|notices?|popup|promos?|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widgets?)(?:$|[\W_])", re.I
+UNWANTED = frozenset(
+    """ad ads advert adverts advertisement advertisements banner banners breadcrumb breadcrumbs comment comments consent cookie cookies
+    disqus footer menu nav navbar navigation newsletter notice notices popup promo promos related share sharing sidebar social
+    sponsored subscribe toolbar widget widgets""".split()
 )
+# Names that start so describe the layout around an element: "has-sidebar" is not a sidebar.
+LAYOUT = frozenset("has with without no hide show".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose content is text without markup, and those that separate text once nothing is left out.
 PLAIN = frozenset("title textarea".split())
 APART = SKIPPED - frozenset("script style svg".split()) | frozenset("legend optgroup option".split())
@@ -66,11 +70,30 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+def unwanted_name(attributes: str, in_main: bool) -> str:
+    """The first word in an element's class, role or id that says it holds no main text, or "".
+
+    Within the main text ids name its topics ("related-work"), so only an id of one such word counts.
+    """
+    for kind, value in ATTRIBUTE.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = [w for w in re.split(r"[\W_]+", name) if w]
+            if words and words[0] not in LAYOUT and not (in_main and kind.lower() == "id" and len(words) > 1):
+                if found := next((w for w in words if w in UNWANTED), ""):
+                    return found
+    return ""
+
+
 def blocks(page: str, whole: bool = False) -> list[Block]:
-    """The blocks of a page outside skipped elements, in order; ``whole`` skips only scripts and styles."""
+    """The blocks of a page outside skipped elements, in order; ``whole`` skips only scripts and styles.
+
+    A form, or an element that only its name rules out, is not skipped from the page's first
+    ``article`` or ``main`` element on, if it holds that.
+    """
     out, block, at = [], Block(), 0
     stack: list[str] = []  # open elements that matter: skipped, main or link ones
     skipped = main = links = 0
+    seen_main = False
     pos, size = 0, len(page)
     marks: list[str] = []
 
@@ -93,12 +116,12 @@ def blocks(page: str, whole: bool = False) -> list[Block]:
         closing, name = token[1], token[2].lower()
         if (name in BLOCK or (whole and name in APART)) and not skipped:
             out.append(block)
-            block = Block(heading=name in ("h1", "h2", "h3", "h4", "h5", "h6") and not closing)
+            block = Block(heading=name in HEADINGS and not closing)
         if closing:
             if name in stack:
                 while stack:
                     last, mark = stack.pop(), marks.pop()
-                    skipped -= mark == "skip"
+                    skipped -= mark in ("skip", "perhaps")
                     main -= mark == "main"
                     links -= mark == "link"
                     if last == name:
@@ -114,21 +137,26 @@ def blocks(page: str, whole: bool = False) -> list[Block]:
                 block = Block()
             pos = end.end() if end else size
             continue
-        named = " ".join(ATTRIBUTE.findall(token[3])) if token[3] else ""
-        outer_header = name == "header" and not main
         mark = ""
-        unwanted = name in SKIPPED or outer_header or (named and name not in ("html", "body", "article", "main") and UNWANTED.search(named))
-        if unwanted and not whole:
+        if name in ("article", "main"):
+            if not seen_main and "skip" not in marks:
+                marks, skipped = ["" if m == "perhaps" else m for m in marks], 0
+            mark, seen_main = "main", seen_main or not skipped
+        elif whole:
+            mark = "link" if name == "a" else ""
+        elif name == "form":
+            mark = "perhaps"
+        elif name in SKIPPED or (name == "header" and not main):
             mark = "skip"
-        elif name in ("article", "main"):
-            mark = "main"
+        elif token[3] and name not in ("html", "body") and name not in HEADINGS and (word := unwanted_name(token[3], main > 0)):
+            mark = "skip" if word in ("comment", "comments", "disqus") else "perhaps"
         elif name == "a":
             mark = "link"
         elif not skipped and name not in ("div", "section", "header", "span", "li", "ul", "ol", "table"):
             continue
         stack.append(name)
         marks.append(mark)
-        skipped += mark == "skip"
+        skipped += mark in ("skip", "perhaps")
         main += mark == "main"
         links += mark == "link"
     out.append(block)

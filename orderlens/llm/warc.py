@@ -58,11 +58,17 @@ def write_record(headers: dict[str, str], content: bytes) -> bytes:
     return CRLF.join(line.encode() for line in lines) + CRLF * 2 + content + CRLF * 2
 
 
+def _usual_case(name: str) -> str:
+    """A WARC header name as the standard writes it; archives may write it in any case."""
+    return "-".join(w.upper() if w.lower() in ("warc", "id", "uri", "ip") else w.capitalize() for w in name.split("-"))
+
+
 def read_record(record: bytes) -> tuple[dict[str, str], bytes]:
-    """WARC headers and content block of a record."""
+    """WARC headers and content block of a record; without a valid length the block takes all that follows."""
     head, rest = split_block(record)
-    headers = dict(parse_headers(head)[1])
-    return headers, rest[: int(headers.get("Content-Length", len(rest)))]
+    headers = {_usual_case(k): v for k, v in parse_headers(head)[1]}
+    length = headers.get("Content-Length", "")
+    return headers, rest[: int(length)] if length.isascii() and length.isdigit() else rest
 
 
 def _join_chunks(body: bytes) -> bytes:
@@ -120,7 +126,7 @@ def _plain_text(body: bytes, content_type: str) -> str | None:
         return None
     try:
         text = body.decode(charset, "replace")
-    except LookupError:
+    except (LookupError, ValueError):  # no such character set, or one that is not for texts
         text = body.decode("utf-8", "replace")
     return text if kind.strip() == "text/plain" else "\n".join(b.text for b in blocks(text, whole=True))
 

@@ -189,8 +189,8 @@ def test_languages(spark, data_root):
     found = language_id.language(F.col("text"), model)["lang"]
     right = docs.where("doc_id % 4 = 0").select((found == F.col("lang")).cast("int").alias("r")).agg(F.avg("r")).first()[0]
     assert right > 0.98
-    odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
-    assert [r[0] for r in odd.select(found).collect()] == ["und"] * 3
+    odd = spark.createDataFrame([(None,), ("",), ("12 !",), ("½ ② Ⅳ",)], "text string")
+    assert [r[0] for r in odd.select(found).collect()] == ["und"] * 4
     assert language_id.train(docs.where("false")).languages == []
 
 
@@ -272,6 +272,31 @@ def test_archive_records(spark):
     assert content.decode() == "café" and headers["WARC-Block-Digest"] == warc.digest(content) and headers["WARC-Refers-To"] == "<urn:x:1>"
 
 
+def test_page_text_inside_layout_elements():
+    story = "<h1>Title</h1><p>First part.</p>"
+    topics = '<h2 id="related-work">Related work</h2><p>Second.</p><section id="social-impact"><p>Third.</p></section>'
+    whole = "Title First part. Related work Second. Third."
+    article = f"<article>{story}{topics}</article>"
+    for page in (
+        f'<div class="wrapper has-sidebar">{article}<div class="sidebar">Other news</div></div>',
+        f"<body><form action=x><nav>Menu</nav>{article}<input name=y></form></body>",
+        f'<div class="page-with-banner banner">Offer{article}</div>',
+        f'{article}<div class="user-comments"><article>Nice one!</article></div>',
+        f'<div class="comments"><article>Nice one!</article></div>{article}',
+        f'<article>{story}{topics}<div id="comments">Nice one!</div><div class="share-buttons">Share</div></article><aside><article>Teaser</article></aside>',
+    ):
+        assert page_text.main_text(page) == whole
+
+
+def test_malformed_archive_records():
+    http = b"HTTP/1.1 200 OK\r\ncontent-type: text/html; charset=%s\r\n\r\n<p>text"
+    head = b"WARC/1.0\r\nwarc-type: response\r\nwarc-record-id: <urn:x:1>\r\nWARC-TARGET-URI: http://x.example/\r\ncontent-length: %s\r\n\r\n"
+    for length, charset in ((b"x", b"utf-8"), (b"", b"idna"), (b"-3", b"hex"), ("²".encode(), b"undefined"), (b"9999", b"none")):
+        records = warc.derive_records(head % length + http % charset)
+        assert [(r[1], r[2], r[3]) for r in records] == [("<urn:x:1>", k, "http://x.example/") for k in ("metadata", "conversion")]
+        assert records[1][-1] == b"text"
+
+
 def test_archived_text_is_whole():
     page = b"""<head><title>A &amp; B</title><style>p {}</style></head><nav><a href=x>Home</a></nav><form><p>Story<script>x</script>
     <select><option>One<option>Two</select></form><div class="comments">Nice</div><footer>Contact</footer>"""
