@@ -240,4 +240,8 @@ order_master AS (
 ),
 delivered_master AS (
   SELECT * FROM order_master WHERE order_status = 'delivered'
-)
+),
+customer_purchases AS (
+  SELECT customer_unique_id, order_id, any_value(order_value) AS order_value, min(order_purchase_timestamp) AS purchased_at
+  FROM delivered_master WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+  GROUP BY customer_unique_id, order_id)

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import cleaning, explore, jobs, kpis, master, quality, stats
+from orderlens.plans import cleaning, customers, explore, jobs, kpis, master, quality, rejects, sellers, stats
 from orderlens.session import job_dir, store
-from orderlens.streaming import monthly_kpis
+from orderlens.streaming import monthly_kpis, order_master as master_stream
 from orderlens.sources.load import RawSource
 
 
@@ -403,6 +403,42 @@ def ols_diagnostics(spark: SparkSession, input_dir: str) -> DataFrame:
     return stats.ols_diagnostics(_delivered(spark, input_dir))
 
 
+# --- sellers, customers and money -----------------------------------------------------
+
+
+def seller_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sales, punctual hand-over, delivery and satisfaction per seller."""
+    t = tables(spark, input_dir)
+    return sellers.seller_scorecard(t.item_fact, t.delivered)
+
+
+def shipping_lanes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distance, freight and delivery between each seller state and customer state."""
+    t = tables(spark, input_dir)
+    return sellers.shipping_lanes(t.item_fact, t.delivered)
+
+
+def customer_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Customers scored by recency, frequency and revenue."""
+    return customers.customer_segments(_delivered(spark, input_dir))
+
+
+def customer_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Retention and revenue of the customers won in each month."""
+    return customers.customer_cohorts(_delivered(spark, input_dir))
+
+
+def payment_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders whose payments and value do not agree."""
+    t = tables(spark, input_dir)
+    return rejects.payment_reconciliation(t.orders, t.items_rollup, t.payments_rollup)
+
+
+def load_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the raw values that loading would lose to the quarantine table and return them."""
+    return rejects.quarantine(spark, input_dir, job_dir(spark, "load_rejects", input_dir))
+
+
 # --- jobs ---------------------------------------------------------------------------
 
 
@@ -442,3 +478,8 @@ def stats_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def kpi_monthly_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly KPIs maintained incrementally from the streamed fact tables under ``input_dir``."""
     return monthly_kpis.kpi_monthly_stream(spark, input_dir, job_dir(spark, "kpi_monthly_stream", input_dir))
+
+
+def order_master_stream(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The order master maintained incrementally from the streamed tables under ``input_dir``."""
+    return master_stream.order_master_stream(spark, input_dir, job_dir(spark, "order_master_stream", input_dir))

@@ -58,7 +58,13 @@ def new_work_dir(spark: SparkSession, prefix: str) -> str:
 
 
 def store(df: DataFrame, prefix: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared folder and read it back; the lineage ends there."""
-    path = new_work_dir(df.sparkSession, prefix)
+    """Write ``df`` to a new folder under the shared folder and read it back; the lineage ends there.
+
+    The folder is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, prefix)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)

@@ -87,6 +87,8 @@ class MonthlyKpiStream:
     checkpoints and the versioned output table.
     """
 
+    name = "kpi_monthly_stream"
+
     def __init__(self, spark: SparkSession, input_dir: str, work_dir: str, fmt: str = "parquet"):
         self.spark = spark
         self.input_dir = input_dir.rstrip("/")
@@ -143,7 +145,7 @@ class MonthlyKpiStream:
                 self._stream(table)
                 .writeStream.foreachBatch(self._handler(table))
                 .option("checkpointLocation", f"{self.work_dir}/checkpoints/{table}")
-                .queryName(f"kpi_monthly_stream_{table}_{abs(hash(self.work_dir)) % 10**8}")
+                .queryName(f"{self.name}_{table}_{abs(hash(self.work_dir)) % 10**8}")
             )
             if available_now:
                 writer = writer.trigger(availableNow=True)

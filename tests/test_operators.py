@@ -77,6 +77,9 @@ def test_successive_differences_across_partitions(spark):
     rows = [(k, vals[k]) for k in keys] + [(keys[10], vals[keys[10]])]  # a repeated key with the same value
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "k string, e double")
-    got = successive_difference_sums(df, "k", "e", partitions=5).first().sum_sq_diff
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joined, "false")  # or Spark would put these few rows into one partition
+    got = successive_difference_sums(df, "k", "e").first().sum_sq_diff
+    spark.conf.set(joined, "true")
     ordered = [v for _, v in sorted(rows)]
     assert got == pytest.approx(float(np.sum(np.diff(ordered) ** 2)))

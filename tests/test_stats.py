@@ -65,7 +65,7 @@ def test_ols_textbook(spark):
     assert math.sqrt(sigma2 * sol.invdiag__x) == pytest.approx(0.2828, abs=1e-4)
     assert math.sqrt(sigma2 * sol.invdiag__const) == pytest.approx(0.9381, abs=1e-4)
     assert 1 - sse / sol.sst == pytest.approx(0.6)
-    dw = successive_difference_sums(resid, "k", "e", partitions=3).first().sum_sq_diff / sse
+    dw = successive_difference_sums(resid, "k", "e").first().sum_sq_diff / sse
     assert dw == pytest.approx(2.0167, abs=1e-4)
 
 
