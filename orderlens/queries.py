@@ -1,15 +1,16 @@
 """Named queries: one ``(spark, input_dir) -> DataFrame`` function per report.
 
 ``input_dir`` is the folder holding the nine raw marketplace tables, one
-Parquet file or directory per table named after the table.  Every function is
-lazy: it returns the DataFrame plan and runs nothing until an action.
+Parquet file or directory per table named after the table.  Most
+functions are lazy: they return the DataFrame plan and run nothing until an action.  Jobs that
+write, streams, and reports that learn from the data or go over it several times run Spark jobs first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import cleaning, customers, explore, jobs, kpis, master, quality, rejects, sellers, stats
+from orderlens.plans import cleaning, customers, explore, forecast, jobs, kpis, lateness, master, quality, rejects, sellers, stats
 from orderlens.session import job_dir, store
 from orderlens.streaming import monthly_kpis, order_master as master_stream
 from orderlens.sources.load import RawSource
@@ -428,6 +429,17 @@ def customer_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
     return customers.customer_cohorts(_delivered(spark, input_dir))
 
 
+def category_sales_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Revenue forecast of each product category for the next three months."""
+    return forecast.category_sales_forecast(stored_delivered(spark, input_dir, "primary_product_category", "order_purchase_month", "order_value"))
+
+
+def late_delivery_risk(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Probability that each recently handed-over order arrives late."""
+    columns = dict.fromkeys(("order_id", *lateness.HAND_OVER, *lateness.OUTCOME))
+    return lateness.late_delivery_risk(store(tables(spark, input_dir).master.select(*columns), "master"))
+
+
 def payment_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders whose payments and value do not agree."""
     t = tables(spark, input_dir)
