@@ -1,188 +1,198 @@
-"""Score texts with a probabilistic suffix tree over the bytes of words.
-
-A text is its words, each spelled byte by byte and closed by a space, then one end
-symbol.  The tree keeps contexts of up to ``DEPTH`` bytes within a word.  A longer
-context stays only if it is frequent enough and its next-symbol distribution
-diverges from that of its parent, the longest kept suffix.  Each distribution is
-smoothed with its parent's, and every symbol is scored by the longest kept suffix
-of what precedes it.  A word that the corpus holds is also predicted as a whole: its
-probability mixes its share of the corpus with its spelling, and the weight of
-spelling is the share of words that occur once (the Good-Turing estimate of how
-often a new text has an unseen word).
-
-The word counts of the whole corpus come from Spark, and the tree is learned from
-them.  ``min_share`` bounds the number of contexts of each length, so the tree is a
-small object at any corpus size.  Counts of frequent words are sent to the tasks
-under the same kind of bound; all other words are looked up with a join.
+"""Score texts with a probabilistic suffix tree over words.
+
+A text is its words and one end symbol.  The tree holds contexts of one to ``DEPTH``
+preceding words.  A context stays only if predicting the corpus's next symbols with it,
+rather than with its own suffix, gains enough likelihood.  Its distribution is smoothed with
+that of its suffix, down to the add-one frequencies of single words, and every symbol is
+scored by the longest context kept that precedes it.
+
+The tree grows with the corpus: it holds every word and every sequence that occurs at least
+``LEAST`` times, in a table that Spark counts and joins.  A sequence can only be that frequent
+if the shorter ones in it are, so each length is counted with the help of a bitmap of the
+shorter ones, whose size is fixed.
+
+Log probabilities add up: a sequence has one weight, which covers its last symbol's gain over
+the shorter context and what the sequence, as a context, leaves to its suffix.  So a text's score is
+the sum of the weights of all sequences in it, one lookup each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.hashing import LOWER, WORD_BYTES, Words, chunks, hash_words
+from orderlens.llm.hashing import LOWER, WORD_BYTES, chunks, hash_words, mix
 from orderlens.llm.tables import Workspace, id_and_text, read_table
 
-DEPTH = 6
-END = 10
-CLOSE = 32
-FREQUENT = 1e-6
-KEY = np.uint64(256)
+DEPTH = 2
+LEAST = 2
+BACKOFF = 1.0  # occurrences that a context always leaves to its suffix
+MIN_GAIN = 2.0  # log10 likelihood that a context must gain
+FREQUENT = 5e-6  # sequences with this share of all tokens are sent to every task: at most 1 / FREQUENT of each length
+END = np.uint64(0x2545F4914F6CDD1D)
+STEP = np.uint64(0x9FB21C651E98DF25)
+BITS = 1 << 24
+BLOCK = 1 << 15  # bits that Spark's bitmap functions put into one row
 
+Batches = Iterator[pa.RecordBatch]
 
-def spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each symbol of some words with the DEPTH before it (0 before the word), as one number, and its word's index."""
-    lengths = ends - starts + 1
-    word = np.repeat(np.arange(len(starts)), lengths)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at = starts[word] + place
-    closing = at == ends[word]
-    symbols = np.where(closing, CLOSE, data[np.where(closing, 0, at)]).astype(np.uint64)
-    keys = symbols.copy()
-    for back in range(1, DEPTH + 1):
-        keys[back:] |= np.where(place[back:] >= back, symbols[:-back], 0).astype(np.uint64) << np.uint64(8 * back)
-    return keys, word
 
+@dataclass
+class Sequences:
+    """All sequences of one length in some texts: hash, text, and the hashes without the last and the first symbol."""
 
-def suffix(keys: np.ndarray, depth: int) -> np.ndarray:
-    return keys & np.uint64((1 << 8 * (depth + 1)) - 1)
+    hashes: np.ndarray
+    texts: np.ndarray
+    contexts: np.ndarray
+    suffixes: np.ndarray
 
+    def only(self, wanted: np.ndarray) -> Sequences:
+        return Sequences(self.hashes[wanted], self.texts[wanted], self.contexts[wanted], self.suffixes[wanted])
 
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key is in the sorted table, and whether it is there."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
 
+def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return bitmap[(hashes & np.uint64(BITS - 1)).astype(np.int64)]
 
-class SuffixTree:
-    """Per context length: kept (context, symbol) pairs with log10 probabilities, and contexts with the
-    log10 share that they leave to their parent."""
-
-    def __init__(self) -> None:
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def score(self, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of each symbol after its context (see ``spell``)."""
-        out = np.zeros(len(keys))
-        open_ = np.arange(len(keys))
-        for depth in range(len(self.levels) - 1, -1, -1):
-            pairs, logs, contexts, left = self.levels[depth]
-            wanted = suffix(keys[open_], depth)
-            at, known = _find(contexts, wanted // KEY)
-            pair, seen = _find(pairs, wanted)
-            seen &= known
-            out[open_] += np.where(seen, logs[pair] if len(logs) else 0, np.where(known, left[at] if len(left) else 0, 0))
-            open_ = open_[~seen]
-        out[open_] -= np.log10(256)
-        return out
-
-    def grow(self, keys: np.ndarray, n: np.ndarray, min_gain: float, weight: float) -> None:
-        """Add the contexts of the next length.  ``keys`` are sorted pairs with counts ``n``."""
-        contexts, first = np.unique(keys // KEY, return_index=True)
-        size = np.diff(np.append(first, len(keys)))
-        total = np.add.reduceat(n, first) if len(keys) else n
-        parent = self.score(keys)
-        share = n / np.repeat(total, size)
-        # Gain in log likelihood over the parent: count times Kullback-Leibler divergence.
-        gain = np.add.reduceat(n * (np.log10(share) - parent), first) if len(keys) else n
-        keep = gain >= min_gain if self.levels else np.ones(len(contexts), bool)
-        rows = np.repeat(keep, size)
-        smooth = (n + weight * 10**parent) / np.repeat(total + weight, size)
-        self.levels.append((keys[rows], np.log10(smooth[rows]), contexts[keep], np.log10(weight / (total[keep] + weight))))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(hash, word, count) of the distinct words of each few MB of text."""
-    for batch in batches:
-        for part in chunks(batch):
-            words = hash_words(part.column("text"), WORD_BYTES, LOWER)
-            hashes, at, n = np.unique(words.hashes, return_index=True, return_counts=True)
-            text = words.data.tobytes()
-            spelled = [text[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(spelled, pa.binary()), pa.array(n)], names=["hash", "word", "n"])
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(depth, key, count) of every context length of the spelled words, added up for each batch."""
-    for batch in batches:
-        lengths = np.array([len(w) for w in batch.column("word").to_pylist()], np.int64)
-        data = np.frombuffer(b"".join(batch.column("word").to_pylist()) or b" ", np.uint8)
-        ends = np.cumsum(lengths)
-        keys, word = spell(data, ends - lengths, ends)
-        n = batch.column("n").to_numpy()[word]
-        for depth in range(DEPTH, -1, -1):
-            keys, group = np.unique(suffix(keys, depth), return_inverse=True)
-            n = np.bincount(group, n, len(keys))
-            columns = [pa.array(np.full(len(keys), depth, np.int32)), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=["depth", "key", "n"])
-
-
-def learn(words: DataFrame, texts: int, min_share: float = 1e-5, min_gain: float = 8.0, weight: float = 2.0) -> SuffixTree:
-    """Learn a tree from a table (word binary, n) and the number of texts they come from.
-
-    A context needs ``min_share`` of all symbols, so there are at most ``1 / min_share`` of each length.
+
+def sequences(texts: pa.Array, longest: int) -> list[Sequences]:
+    """The sequences of 1 to ``longest`` symbols of each text."""
+    words = hash_words(texts, WORD_BYTES, LOWER)
+    symbols = np.insert(words.hashes, words.bounds[1:], END)
+    sizes = np.diff(words.bounds) + 1
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found, last = [Sequences(symbols, text, symbols, symbols)], symbols
+    for length in range(2, longest + 1):
+        hashes = np.zeros_like(symbols)
+        hashes[1:] = mix(last[:-1] * STEP + symbols[1:])
+        before = np.roll(last, 1)
+        found.append(Sequences(hashes, text, before, last).only(place >= length - 1))
+        last = hashes
+    return found
+
+
+def _count(texts: DataFrame, length: int, bitmap: np.ndarray | None) -> DataFrame:
+    """(hash, context, suffix, n) of the sequences of one length whose parts are in the bitmap."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in chunks(batch):
+                found = sequences(part.column("text"), length)[-1]
+                if bitmap is not None:
+                    found = found.only(_in_bitmap(bitmap, found.contexts) & _in_bitmap(bitmap, found.suffixes))
+                hashes, at, n = np.unique(found.hashes, return_index=True, return_counts=True)
+                columns = [hashes.view(np.int64), found.contexts[at].view(np.int64), found.suffixes[at].view(np.int64), n]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "context", "suffix", "n"])
+
+    if length == 1:
+        return texts.select("text").mapInArrow(run, "hash bigint, context bigint, suffix bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    counts = texts.select("text").mapInArrow(run, "hash bigint, context bigint, suffix bigint, n bigint").groupBy("hash", "context", "suffix")
+    return counts.agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+
+
+def _bitmap(table: DataFrame) -> np.ndarray:
+    """Which of the ``BITS`` remainders the hashes of a table have."""
+    place = table.selectExpr(f"hash & {BITS - 1} AS place").selectExpr(f"place div {BLOCK} AS block", f"place % {BLOCK} AS bit")
+    bits = np.zeros(BITS, bool)
+    for r in place.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
+        bits[r["block"] * BLOCK : (r["block"] + 1) * BLOCK] = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")
+    return bits
+
+
+def _grow(space: Workspace, counts: DataFrame, parent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The next length of the tree, from its counts and the length before (hash, n, p).
+
+    Returns (hash, n, p, gain): the probability of a sequence's last symbol, and its log10 weight over
+    the shorter context; and (hash, left): the kept contexts with the log10 share left to their suffix.
     """
-    pairs = words.select("word", "n").mapInArrow(_count_contexts, "depth int, key bigint, n bigint").groupBy("depth", "key").agg(F.sum("n").alias("n"))
-    pairs = pairs.withColumn("context", F.expr("key div 256"))
-    contexts = pairs.groupBy("depth", "context").agg(F.sum("n").alias("total"))
-    symbols = words.select(F.sum(F.expr("n * (length(word) + 1)"))).first()[0] or 0
-    frequent = contexts.where(F.col("total") >= min_share * symbols)
-    found = pairs.join(frequent, ["depth", "context"], "left_semi").select("depth", "key", "n").toArrow()
-    tree = SuffixTree()
-    for depth in range(DEPTH + 1):
-        level = found.filter(pc.equal(found["depth"], depth)).sort_by("key")
-        keys, n = level["key"].to_numpy().astype(np.uint64), level["n"].to_numpy().astype(float)
-        if depth == 0 and texts:
-            # The end symbol follows a closed word, as the first letter of a word does.
-            at = np.searchsorted(keys, np.uint64(END))
-            keys, n = np.insert(keys, at, np.uint64(END)), np.insert(n, at, float(texts))
-        tree.grow(keys, n, min_gain, weight)
-    return tree
-
-
-def _scorer(tree: SuffixTree, frequent: pa.Table, tokens: int, trained: int, unseen: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    hashes, counts = frequent["hash"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-
-    def per_text(values: np.ndarray, words: Words) -> np.ndarray:
-        total = np.concatenate([[0], np.cumsum(values)])
-        return total[words.bounds[1:]] - total[words.bounds[:-1]]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = tree.score(np.array([END], np.uint64))[0]
-        end = np.log10((1 - unseen) * trained / max(tokens, 1) + unseen * 10**end)
+    sizes = parent.select(F.col("hash").alias("context"), F.col("n").alias("size"))
+    contexts = counts.groupBy("context").agg(F.sum("n").alias("seen")).join(sizes, "context")
+    contexts = contexts.withColumn("left", (F.col("size") - F.col("seen") + BACKOFF) / (F.col("size") + BACKOFF))
+    shorter = parent.select(F.col("hash").alias("suffix"), F.col("p").alias("q"))
+    rows = counts.join(contexts, "context").join(shorter, "suffix")
+    rows = space.save(rows.withColumn("p", F.col("n") / (F.col("size") + BACKOFF) + F.col("left") * F.col("q")))
+    gain = F.sum(F.col("n") * F.log10(F.col("p") / F.col("q"))) + F.first((F.col("size") - F.col("seen")) * F.log10("left"))
+    kept = space.save(rows.groupBy("context").agg(gain.alias("gain"), F.first("left").alias("left")).where(F.col("gain") >= MIN_GAIN).select("context", F.log10("left").alias("log_left")))
+    level = rows.join(kept, "context", "left").select(
+        "hash", "n",
+        F.when(F.col("log_left").isNull(), F.col("q")).otherwise(F.col("p")).alias("p"),
+        F.coalesce(F.log10(F.col("p") / F.col("q")) - F.col("log_left"), F.lit(0.0)).alias("gain"),
+    )
+    return space.save(level), kept.select(F.col("context").alias("hash"), F.col("log_left").alias("left"))
+
+
+@dataclass
+class SuffixTree:
+    """``weights`` has hash, n, word (1 for single words), base (log10 of n + 1 for words, else 0) and extra of each sequence."""
+
+    weights: DataFrame
+    tokens: int
+    kinds: int
+    bitmaps: list[np.ndarray]
+
+
+def learn(texts: DataFrame, space: Workspace) -> SuffixTree:
+    """Count the sequences of a column ``text`` and keep the contexts that help."""
+    words = space.save(_count(texts, 1, None))
+    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    level = words.where(F.col("n") >= LEAST).withColumn("p", (F.col("n") + 1) / (tokens + kinds + 1))
+    levels, bitmaps = [words.select("hash", "n", F.lit(0.0).alias("gain"))], []
+    bitmap = _bitmap(level)
+    for length in range(2, DEPTH + 2):
+        counts = space.save(_count(texts, length, bitmap))
+        level, kept = _grow(space, counts, level)
+        bitmap = _bitmap(level)
+        bitmaps.append(bitmap)
+        levels[-1] = levels[-1].join(kept, "hash", "left").select("hash", "n", (F.col("gain") + F.coalesce("left", F.lit(0.0))).alias("gain"))
+        levels.append(level.select("hash", "n", "gain"))
+    first, *longer = levels
+    weights = [first.select("hash", "n", F.lit(1).alias("word"), F.log10(F.col("n") + 1).alias("base"), F.col("gain").alias("extra"))]
+    weights += [t.where("gain <> 0").select("hash", "n", F.lit(0).alias("word"), F.lit(0.0).alias("base"), F.col("gain").alias("extra")) for t in longer]
+    return SuffixTree(space.save(reduce(DataFrame.unionAll, weights)), tokens, kinds, bitmaps)
+
+
+def _look_up(rows: DataFrame, tree: SuffixTree, frequent: pa.Table) -> DataFrame:
+    """Per text: sums over its frequent sequences, and the hashes of all others that the tree may hold."""
+    order = np.argsort(np.asarray(frequent["hash"]).view(np.uint64))
+    known = np.asarray(frequent["hash"]).view(np.uint64)[order]
+    weights = {c: np.asarray(frequent[c], np.float64)[order] for c in ("word", "base", "extra")}
+    bitmaps = tree.bitmaps
+
+    def run(batches: Batches) -> Batches:
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in chunks(batch):
-                words = hash_words(part.column("text"), WORD_BYTES, LOWER)
-                distinct, at, group = np.unique(words.hashes, return_index=True, return_inverse=True)
-                keys, word = spell(words.data, words.starts[at], words.ends[at])
-                score = np.bincount(word, tree.score(keys), len(distinct))
-                place, known = _find(hashes, distinct)
-                n = np.where(known, counts[place] if len(counts) else 0, 0)
-                logs, mixed = np.log10(n + 1.0), np.log10((1 - unseen) * n / max(tokens, 1) + unseen * 10**score)
-                rare = ~known[group]
-                spelled = pa.StructArray.from_arrays([pa.array(words.hashes[rare].view(np.int64)), pa.array(score[group][rare])], names=["hash", "spelled"])
-                offsets = np.concatenate([[0], np.cumsum(rare)])[words.bounds].astype(np.int32)
+                size = part.num_rows
+                sums, others, n_tokens = {c: np.zeros(size) for c in weights}, [], np.zeros(size, np.int64)
+                for length, found in enumerate(sequences(part.column("text"), DEPTH + 1)):
+                    if length:
+                        found = found.only(_in_bitmap(bitmaps[length - 1], found.hashes))
+                    else:
+                        n_tokens = np.bincount(found.texts, minlength=size)
+                    at = np.minimum(np.searchsorted(known, found.hashes), max(0, len(known) - 1))
+                    here = known[at] == found.hashes if len(known) else np.zeros(len(at), bool)
+                    for c, values in weights.items():
+                        sums[c] += np.bincount(found.texts[here], values[at[here]], size)
+                    others.append((found.texts[~here], found.hashes[~here]))
+                texts, hashes = (np.concatenate(x) for x in zip(*others))
+                hashes = hashes[np.argsort(texts, kind="stable")]
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(texts, minlength=size))]).astype(np.int32)
                 columns = [
-                    part.column("row"),
-                    pa.array(np.diff(words.bounds).astype(np.int64)),
-                    pa.array(per_text(~rare, words).astype(np.int64)),
-                    pa.array(per_text(logs[group], words).astype(float)),
-                    pa.array(per_text(np.where(rare, 0.0, mixed[group]), words) + end),
-                    pa.ListArray.from_arrays(offsets, spelled),
+                    pa.array(np.arange(row, row + size)), part.column("id"), pa.array(n_tokens), *(pa.array(s) for s in sums.values()),
+                    pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "n_words", "n_frequent", "logs", "score", "rare"])
+                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "word", "base", "extra", "others"])
+                row += size
 
-    return run
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"row bigint, id {kind}, n_tokens bigint, word double, base double, extra double, others array<bigint>")
 
 
 def score_texts(docs: DataFrame, training: str = "true", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,46 +200,24 @@ def score_texts(docs: DataFrame, training: str = "true", id_col: str = "doc_id",
     ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score`` (the tree), both log10.
 
     ``training`` is SQL over the documents that picks those to learn from; null counts as false.
-    Null texts are empty.  Without training documents every symbol is equally likely.
+    Null texts are empty.  Without training documents every token has probability 1.  Repeated rows
+    are scored each.
     """
     space = Workspace(docs.sparkSession, "suffix-tree")
-    texts = id_and_text(docs.where(training), id_col, text_col)
-    words = texts.select("text").mapInArrow(_count_words, "hash bigint, word binary, n bigint")
-    words = space.save(words.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n")))
-    trained = texts.count()
-    spoken, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    tokens, kinds = spoken + trained, distinct + bool(trained)
-    often = F.col("n") >= FREQUENT * spoken
-    unseen = (once + 1) / (tokens + 1)
-    scorer = _scorer(learn(words, trained), words.where(often).select("hash", "n").toArrow(), tokens, trained, unseen)
-
-    rows = id_and_text(docs, id_col, text_col)
-    schema = "row bigint, n_words bigint, n_frequent bigint, logs double, score double, rare array<struct<hash: bigint, spelled: double>>"
-    numbered = space.save(rows.select("id", F.monotonically_increasing_id().alias("row"), "text"))
-    scored = space.save(numbered.select("row", "text").mapInArrow(scorer, schema))
-    rare = (
-        scored.select("row", F.inline("rare"))
-        .join(words.where(~often).select("hash", "n"), "hash", "left")
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("n_rare"),
-            F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"),
-            F.sum(F.log10((1 - unseen) / max(tokens, 1) * F.coalesce("n", F.lit(0)) + unseen * F.pow(F.lit(10.0), "spelled"))).alias("rare_score"),
-        )
-    )
-    each = float(np.log10(tokens + kinds + 1))
-    return (
-        numbered.select("id", "row")
-        .join(scored.drop("rare"), "row")
-        .join(rare, "row", "left")
-        .select(
-            F.col("id").alias(id_col),
-            (F.col("n_words") + 1).alias("n_tokens"),
-            (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(trained > 0)).alias("n_known"),
-            F.lit(tokens).cast("long").alias("train_tokens"),
-            (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + float(np.log10(trained + 1)) - (F.col("n_words") + 1) * each).alias("base_score"),
-            (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
-        )
+    tree = learn(id_and_text(docs.where(training), id_col, text_col), space)
+    often = F.col("n") >= FREQUENT * tree.tokens
+    looked_up = space.save(_look_up(id_and_text(docs, id_col, text_col), tree, tree.weights.where(often).toArrow()))
+    rest = looked_up.select("row", F.explode("others").alias("hash")).join(tree.weights.where(~often), "hash")
+    rest = rest.groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("word", "base", "extra")])
+    each = float(np.log10(tree.tokens + tree.kinds + 1))
+    base = F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * each
+    return looked_up.drop("others").join(rest, "row", "left").select(
+        F.col("id").alias(id_col),
+        "n_tokens",
+        (F.col("word") + F.coalesce("more_word", F.lit(0))).cast("long").alias("n_known"),
+        F.lit(tree.tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"),
+        (base + F.col("extra") + F.coalesce("more_extra", F.lit(0.0))).alias("score"),
     )
 
 
