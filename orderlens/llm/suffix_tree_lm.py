@@ -18,7 +18,7 @@ the sum of the weights of all sequences in it, one lookup each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,10 +32,10 @@ from orderlens.llm.hashing import LOWER, WORD_BYTES, chunks, hash_words, mix
 from orderlens.llm.tables import Workspace, id_and_text, read_table
 
 DEPTH = 2
-LEAST = 2
+LEAST = 10
 BACKOFF = 1.0  # occurrences that a context always leaves to its suffix
 MIN_GAIN = 2.0  # log10 likelihood that a context must gain
-FREQUENT = 5e-6  # sequences with this share of all tokens are sent to every task: at most 1 / FREQUENT of each length
+FREQUENT = 1e-6  # sequences with this share of all tokens are sent to every task: at most 1 / FREQUENT of each length
 END = np.uint64(0x2545F4914F6CDD1D)
 STEP = np.uint64(0x9FB21C651E98DF25)
 BITS = 1 << 24
@@ -78,23 +78,45 @@ def sequences(texts: pa.Array, longest: int) -> list[Sequences]:
     return found
 
 
-def _count(texts: DataFrame, length: int, bitmap: np.ndarray | None) -> DataFrame:
-    """(hash, context, suffix, n) of the sequences of one length whose parts are in the bitmap."""
+def _map_sequences(texts: DataFrame, length: int, schema: str, measure: Callable[[Sequences], list[np.ndarray]]) -> DataFrame:
+    """``measure`` turns the sequences of each few MB of text into columns."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
             for part in chunks(batch):
-                found = sequences(part.column("text"), length)[-1]
-                if bitmap is not None:
-                    found = found.only(_in_bitmap(bitmap, found.contexts) & _in_bitmap(bitmap, found.suffixes))
-                hashes, at, n = np.unique(found.hashes, return_index=True, return_counts=True)
-                columns = [hashes.view(np.int64), found.contexts[at].view(np.int64), found.suffixes[at].view(np.int64), n]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "context", "suffix", "n"])
+                columns = measure(sequences(part.column("text"), length)[-1])
+                yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], [c.split()[0] for c in schema.split(", ")])
 
-    if length == 1:
-        return texts.select("text").mapInArrow(run, "hash bigint, context bigint, suffix bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    counts = texts.select("text").mapInArrow(run, "hash bigint, context bigint, suffix bigint, n bigint").groupBy("hash", "context", "suffix")
-    return counts.agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+    return texts.select("text").mapInArrow(run, schema)
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """(hash, n) of every word and the end symbol."""
+    counts = _map_sequences(texts, 1, "hash bigint, n bigint", lambda found: list(np.unique(found.hashes, return_counts=True)))
+    return counts.groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def _count(texts: DataFrame, space: Workspace, length: int, shorter: np.ndarray) -> DataFrame:
+    """(hash, context, suffix, n) of the frequent sequences of one length, whose parts are in the bitmap ``shorter``.
+
+    Most sequences are rare, so only hashes are counted first; a second pass looks up what the frequent ones consist of.
+    """
+
+    def likely(found: Sequences) -> list[np.ndarray]:
+        hashes = found.hashes[_in_bitmap(shorter, found.contexts) & _in_bitmap(shorter, found.suffixes)]
+        return list(np.unique(hashes, return_counts=True))
+
+    counts = _map_sequences(texts, length, "hash bigint, n bigint", likely).groupBy("hash").agg(F.sum("n").alias("n"))
+    counts = space.save(counts.where(F.col("n") >= LEAST))
+    frequent = _bitmap(counts)
+
+    def parts(found: Sequences) -> list[np.ndarray]:
+        found = found.only(_in_bitmap(frequent, found.hashes))
+        hashes, at = np.unique(found.hashes, return_index=True)
+        return [hashes, found.contexts[at], found.suffixes[at]]
+
+    made_of = _map_sequences(texts, length, "hash bigint, context bigint, suffix bigint", parts).distinct()
+    return space.save(made_of.join(counts, "hash"))
 
 
 def _bitmap(table: DataFrame) -> np.ndarray:
@@ -140,13 +162,13 @@ class SuffixTree:
 
 def learn(texts: DataFrame, space: Workspace) -> SuffixTree:
     """Count the sequences of a column ``text`` and keep the contexts that help."""
-    words = space.save(_count(texts, 1, None))
+    words = space.save(_count_words(texts))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     level = words.where(F.col("n") >= LEAST).withColumn("p", (F.col("n") + 1) / (tokens + kinds + 1))
     levels, bitmaps = [words.select("hash", "n", F.lit(0.0).alias("gain"))], []
     bitmap = _bitmap(level)
     for length in range(2, DEPTH + 2):
-        counts = space.save(_count(texts, length, bitmap))
+        counts = _count(texts, space, length, bitmap)
         level, kept = _grow(space, counts, level)
         bitmap = _bitmap(level)
         bitmaps.append(bitmap)

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from orderlens.llm import suffix_tree_lm
-from orderlens.llm.suffix_tree_lm import BACKOFF, DEPTH, LEAST, MIN_GAIN
+from orderlens.llm.suffix_tree_lm import BACKOFF, DEPTH, MIN_GAIN
 
 
 def symbols(text: str | None) -> tuple[str, ...]:
@@ -18,6 +18,9 @@ def symbols(text: str | None) -> tuple[str, ...]:
     return (*re.findall(r"[^\x20\x09-\x0D]+", lowered), "")
 
 
+LEAST = 2
+
+
 class PlainTree:
     def __init__(self, texts: list[str | None]) -> None:
         counts = Counter(s[k : k + n] for s in map(symbols, texts) for n in range(1, DEPTH + 2) for k in range(len(s) - n + 1))
@@ -55,6 +58,7 @@ class PlainTree:
 @pytest.mark.parametrize("frequent", [1e-9, 5e-3, 2.0])
 def test_scores_equal_a_plain_tree(spark, monkeypatch, frequent):
     monkeypatch.setattr(suffix_tree_lm, "FREQUENT", frequent)
+    monkeypatch.setattr(suffix_tree_lm, "LEAST", LEAST)
     random.seed(2)
     phrases = ["the cat sat on the mat", "A dog ran", "on the mat the cat", "é 日本 é", "once upon a time"]
     texts = [" ".join(random.choices(phrases, k=random.randint(1, 8)) + [f"w{random.randint(0, 60)}"]) for _ in range(120)]
