@@ -34,7 +34,7 @@ from orderlens.llm.tables import Workspace, id_and_text, read_table
 DEPTH = 2
 LEAST = 10
 BACKOFF = 1.0  # occurrences that a context always leaves to its suffix
-MIN_GAIN = 2.0  # log10 likelihood that a context must gain
+MIN_GAIN = 5.0  # log10 likelihood that a context must gain
 FREQUENT = 1e-6  # sequences with this share of all tokens are sent to every task: at most 1 / FREQUENT of each length
 END = np.uint64(0x2545F4914F6CDD1D)
 STEP = np.uint64(0x9FB21C651E98DF25)
@@ -157,7 +157,6 @@ class SuffixTree:
     weights: DataFrame
     tokens: int
     kinds: int
-    bitmaps: list[np.ndarray]
 
 
 def learn(texts: DataFrame, space: Workspace) -> SuffixTree:
@@ -165,45 +164,41 @@ def learn(texts: DataFrame, space: Workspace) -> SuffixTree:
     words = space.save(_count_words(texts))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     level = words.where(F.col("n") >= LEAST).withColumn("p", (F.col("n") + 1) / (tokens + kinds + 1))
-    levels, bitmaps = [words.select("hash", "n", F.lit(0.0).alias("gain"))], []
+    levels = [words.select("hash", "n", F.lit(0.0).alias("gain"))]
     bitmap = _bitmap(level)
     for length in range(2, DEPTH + 2):
         counts = _count(texts, space, length, bitmap)
         level, kept = _grow(space, counts, level)
         bitmap = _bitmap(level)
-        bitmaps.append(bitmap)
         levels[-1] = levels[-1].join(kept, "hash", "left").select("hash", "n", (F.col("gain") + F.coalesce("left", F.lit(0.0))).alias("gain"))
         levels.append(level.select("hash", "n", "gain"))
     first, *longer = levels
     weights = [first.select("hash", "n", F.lit(1).alias("word"), F.log10(F.col("n") + 1).alias("base"), F.col("gain").alias("extra"))]
     weights += [t.where("gain <> 0").select("hash", "n", F.lit(0).alias("word"), F.lit(0.0).alias("base"), F.col("gain").alias("extra")) for t in longer]
-    return SuffixTree(space.save(reduce(DataFrame.unionAll, weights)), tokens, kinds, bitmaps)
+    return SuffixTree(space.save(reduce(DataFrame.unionAll, weights)), tokens, kinds)
 
 
-def _look_up(rows: DataFrame, tree: SuffixTree, frequent: pa.Table) -> DataFrame:
-    """Per text: sums over its frequent sequences, and the hashes of all others that the tree may hold."""
+def _look_up(rows: DataFrame, frequent: pa.Table, others: np.ndarray) -> DataFrame:
+    """Per text: sums over its frequent sequences, and the hashes of those that are in the bitmap ``others``."""
     order = np.argsort(np.asarray(frequent["hash"]).view(np.uint64))
     known = np.asarray(frequent["hash"]).view(np.uint64)[order]
     weights = {c: np.asarray(frequent[c], np.float64)[order] for c in ("word", "base", "extra")}
-    bitmaps = tree.bitmaps
 
     def run(batches: Batches) -> Batches:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in chunks(batch):
                 size = part.num_rows
-                sums, others, n_tokens = {c: np.zeros(size) for c in weights}, [], np.zeros(size, np.int64)
-                for length, found in enumerate(sequences(part.column("text"), DEPTH + 1)):
-                    if length:
-                        found = found.only(_in_bitmap(bitmaps[length - 1], found.hashes))
-                    else:
-                        n_tokens = np.bincount(found.texts, minlength=size)
+                every = sequences(part.column("text"), DEPTH + 1)
+                sums, rest, n_tokens = {c: np.zeros(size) for c in weights}, [], np.bincount(every[0].texts, minlength=size)
+                for found in every:
                     at = np.minimum(np.searchsorted(known, found.hashes), max(0, len(known) - 1))
                     here = known[at] == found.hashes if len(known) else np.zeros(len(at), bool)
                     for c, values in weights.items():
                         sums[c] += np.bincount(found.texts[here], values[at[here]], size)
-                    others.append((found.texts[~here], found.hashes[~here]))
-                texts, hashes = (np.concatenate(x) for x in zip(*others))
+                    rare = ~here & _in_bitmap(others, found.hashes)
+                    rest.append((found.texts[rare], found.hashes[rare]))
+                texts, hashes = (np.concatenate(x) for x in zip(*rest))
                 hashes = hashes[np.argsort(texts, kind="stable")]
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(texts, minlength=size))]).astype(np.int32)
                 columns = [
@@ -228,7 +223,8 @@ def score_texts(docs: DataFrame, training: str = "true", id_col: str = "doc_id",
     space = Workspace(docs.sparkSession, "suffix-tree")
     tree = learn(id_and_text(docs.where(training), id_col, text_col), space)
     often = F.col("n") >= FREQUENT * tree.tokens
-    looked_up = space.save(_look_up(id_and_text(docs, id_col, text_col), tree, tree.weights.where(often).toArrow()))
+    frequent, others = tree.weights.where(often).toArrow(), _bitmap(tree.weights.where(~often))
+    looked_up = space.save(_look_up(id_and_text(docs, id_col, text_col), frequent, others))
     rest = looked_up.select("row", F.explode("others").alias("hash")).join(tree.weights.where(~often), "hash")
     rest = rest.groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("word", "base", "extra")])
     each = float(np.log10(tree.tokens + tree.kinds + 1))
