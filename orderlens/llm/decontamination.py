@@ -14,7 +14,9 @@ A window with that similarity has at least that share of its shingles in the
 benchmark.  Windows with less are skipped before they are fingerprinted, which
 loses nothing and leaves few to do.
 
-Words are lower-cased runs of letters and digits.  Items under five words have no
+Words are lower-cased runs of letters and digits of any script, so spaces, dashes and quotes
+of all kinds separate them.  A character of a script without spaces between words is a word
+of its own.  Items under five words have no
 shingles and match nothing.  Items are taken in blocks of bounded number, so the
 index in a task stays small for any benchmark.
 """
@@ -39,13 +41,16 @@ BLOCKS = 8
 REGION = 1 << 15
 ITEMS_AT_ONCE = 50_000
 LETTERS = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()))
+APART = r"[^\pL\pM\pN]+"
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 BITS = np.arange(64, dtype=np.uint64)
 MATCH = "array<struct<item_id: bigint, first_word: int, n_words: int, similarity: double>>"
 
 
 def fold_words(texts: pa.Array) -> Words:
     """Hashes of the lower-cased words."""
-    return hash_words(pc.utf8_lower(texts), LETTERS)
+    spaced = pc.replace_substring_regex(pc.replace_substring_regex(texts, APART, " "), UNSPACED, r" \1 ")
+    return hash_words(pc.utf8_lower(spaced), LETTERS)
 
 
 def _signs(shingles: np.ndarray) -> np.ndarray:

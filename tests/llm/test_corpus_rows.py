@@ -229,6 +229,18 @@ def test_benchmark_matches(spark):
     assert {r.n for r in none.collect()} == {0}
 
 
+def test_benchmark_items_in_any_script_and_punctuation():
+    item = "Which of these planets, seen from the Earth, is the brightest one in the evening sky after sunset today?"
+    chinese = "昨天晚上镇上的居民聚集在桥边一起清理河岸为节日做准备"
+    index = decontamination.ItemIndex([1, 2], [item, chinese])
+    for text, found in (
+        (item.replace(" ", "\u00a0"), 1), (item.replace(", ", "\u2014"), 1), (" ".join(f"\u201c{w}\u201d" for w in item.split()), 1),
+        (f"新闻{chinese}。完", 2), ("Which of these cities has the most people in it and why is that so, do you think, today or ever?", None),
+    ):
+        words = decontamination.fold_words(pa.array([f"Some words before it. {text} And some more after it."]))
+        assert [m["item_id"] for m in index.matches(words.windows(decontamination.SHINGLE))] == ([found] if found else [])
+
+
 def test_texts_shorter_than_a_benchmark_item():
     item = [f"item{i}" for i in range(40)]
     index = decontamination.ItemIndex([7], [" ".join(item)])
