@@ -38,7 +38,7 @@ MIN_GAIN = 5.0  # log10 likelihood that a context must gain
 FREQUENT = 1e-6  # sequences with this share of all tokens are sent to every task: at most 1 / FREQUENT of each length
 END = np.uint64(0x2545F4914F6CDD1D)
 STEP = np.uint64(0x9FB21C651E98DF25)
-BITS = 1 << 24
+BITS = 1 << 26
 BLOCK = 1 << 15  # bits that Spark's bitmap functions put into one row
 
 Batches = Iterator[pa.RecordBatch]
@@ -58,7 +58,9 @@ class Sequences:
 
 
 def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return bitmap[(hashes & np.uint64(BITS - 1)).astype(np.int64)]
+    """Whether the bit of each hash is set; few other hashes share it."""
+    place = hashes & np.uint64(BITS - 1)
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
 def sequences(texts: pa.Array, longest: int) -> list[Sequences]:
@@ -120,11 +122,11 @@ def _count(texts: DataFrame, space: Workspace, length: int, shorter: np.ndarray)
 
 
 def _bitmap(table: DataFrame) -> np.ndarray:
-    """Which of the ``BITS`` remainders the hashes of a table have."""
+    """Which of the ``BITS`` remainders the hashes of a table have, eight to a byte."""
     place = table.selectExpr(f"hash & {BITS - 1} AS place").selectExpr(f"place div {BLOCK} AS block", f"place % {BLOCK} AS bit")
-    bits = np.zeros(BITS, bool)
+    bits = np.zeros(BITS // 8, np.uint8)
     for r in place.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
-        bits[r["block"] * BLOCK : (r["block"] + 1) * BLOCK] = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")
+        bits[r["block"] * BLOCK // 8 : (r["block"] + 1) * BLOCK // 8] = np.frombuffer(r["bits"], np.uint8)
     return bits
 
 
@@ -179,7 +181,7 @@ def learn(texts: DataFrame, space: Workspace) -> SuffixTree:
 
 
 def _look_up(rows: DataFrame, frequent: pa.Table, others: np.ndarray) -> DataFrame:
-    """Per text: sums over its frequent sequences, and the hashes of those that are in the bitmap ``others``."""
+    """Per text: sums over its frequent sequences, and the hashes of its other words and of longer sequences in the bitmap ``others``."""
     order = np.argsort(np.asarray(frequent["hash"]).view(np.uint64))
     known = np.asarray(frequent["hash"]).view(np.uint64)[order]
     weights = {c: np.asarray(frequent[c], np.float64)[order] for c in ("word", "base", "extra")}
@@ -191,12 +193,12 @@ def _look_up(rows: DataFrame, frequent: pa.Table, others: np.ndarray) -> DataFra
                 size = part.num_rows
                 every = sequences(part.column("text"), DEPTH + 1)
                 sums, rest, n_tokens = {c: np.zeros(size) for c in weights}, [], np.bincount(every[0].texts, minlength=size)
-                for found in every:
+                for length, found in enumerate(every, 1):
                     at = np.minimum(np.searchsorted(known, found.hashes), max(0, len(known) - 1))
                     here = known[at] == found.hashes if len(known) else np.zeros(len(at), bool)
                     for c, values in weights.items():
                         sums[c] += np.bincount(found.texts[here], values[at[here]], size)
-                    rare = ~here & _in_bitmap(others, found.hashes)
+                    rare = ~here & _in_bitmap(others, found.hashes) if length > 1 else ~here
                     rest.append((found.texts[rare], found.hashes[rare]))
                 texts, hashes = (np.concatenate(x) for x in zip(*rest))
                 hashes = hashes[np.argsort(texts, kind="stable")]
@@ -223,7 +225,7 @@ def score_texts(docs: DataFrame, training: str = "true", id_col: str = "doc_id",
     space = Workspace(docs.sparkSession, "suffix-tree")
     tree = learn(id_and_text(docs.where(training), id_col, text_col), space)
     often = F.col("n") >= FREQUENT * tree.tokens
-    frequent, others = tree.weights.where(often).toArrow(), _bitmap(tree.weights.where(~often))
+    frequent, others = tree.weights.where(often).toArrow(), _bitmap(tree.weights.where(~often).where("word = 0"))
     looked_up = space.save(_look_up(id_and_text(docs, id_col, text_col), frequent, others))
     rest = looked_up.select("row", F.explode("others").alias("hash")).join(tree.weights.where(~often), "hash")
     rest = rest.groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("word", "base", "extra")])
