@@ -32,9 +32,9 @@ from orderlens.llm.hashing import LOWER, WORD_BYTES, chunks, hash_words, mix
 from orderlens.llm.tables import Workspace, id_and_text, read_table
 
 DEPTH = 2
-LEAST = 10
+LEAST = 2
 BACKOFF = 1.0  # occurrences that a context always leaves to its suffix
-MIN_GAIN = 5.0  # log10 likelihood that a context must gain
+MIN_GAIN = 2.0  # log10 likelihood that a context must gain
 FREQUENT = 1e-6  # sequences with this share of all tokens are sent to every task: at most 1 / FREQUENT of each length
 END = np.uint64(0x2545F4914F6CDD1D)
 STEP = np.uint64(0x9FB21C651E98DF25)
