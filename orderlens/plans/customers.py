@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numeric import round_half_even
 from orderlens.functions.timefmt import duration_days
 from orderlens.operators.ranks import midranks
+from orderlens.session import store
 
 
 def purchases(delivered: DataFrame) -> DataFrame:
@@ -20,15 +21,15 @@ def purchases(delivered: DataFrame) -> DataFrame:
     )
 
 
-def _with_score(customers: DataFrame, measure: str, score: str) -> DataFrame:
-    """Add a score of 1 to 5 by the share of customers with a smaller ``measure``; equal values share it.
+def _scores(customers: DataFrame, measure: str, score: str) -> DataFrame:
+    """For each value of ``measure``, a score of 1 to 5 by the share of customers with a smaller one.
 
     Customers are counted per distinct value first, and ranks come from ordered buckets of those
     values, so no task sees all customers.
     """
     counts = customers.groupBy(measure).agg(F.count("*").alias("people"))
-    ranks = midranks(counts, measure, "people").select(measure, (F.col("rank_first") - 1).alias("below"))
-    return customers.join(ranks, measure).withColumn(score, F.expr("cast(1 + 5 * below div n AS int)")).drop("below")
+    ranks = midranks(counts, measure, "people").crossJoin(F.broadcast(customers.agg(F.count("*").alias("n"))))
+    return ranks.select(measure, F.expr("cast(1 + 5 * (rank_first - 1) div n AS int)").alias(score))
 
 
 def customer_segments(delivered: DataFrame) -> DataFrame:
@@ -39,11 +40,12 @@ def customer_segments(delivered: DataFrame) -> DataFrame:
         round_half_even(F.sum("order_value"), 2).alias("total_revenue"),
     )
     # One row.
-    totals = customers.agg(F.count("*").alias("n"), F.max("last_at").alias("latest"))
-    scored = customers.crossJoin(F.broadcast(totals)).withColumn("recency_days", duration_days("latest", "last_at"))
-    scored = scored.withColumn("freshness", -F.col("recency_days"))
+    latest = customers.agg(F.max("last_at").alias("latest"))
+    customers = customers.crossJoin(F.broadcast(latest)).withColumn("recency_days", duration_days("latest", "last_at"))
+    # Stored, because each score goes over the customers several times.
+    scored = customers = store(customers.withColumn("freshness", -F.col("recency_days")), "customers")
     for measure, score in (("freshness", "recency_score"), ("order_count", "frequency_score"), ("total_revenue", "monetary_score")):
-        scored = _with_score(scored, measure, score)
+        scored = scored.join(_scores(customers, measure, score), measure)
     return scored.select(
         "customer_unique_id", "recency_days", "order_count", "total_revenue", "recency_score", "frequency_score", "monetary_score"
     )
