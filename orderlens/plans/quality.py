@@ -44,8 +44,8 @@ def table_profile(src: RawSource) -> DataFrame:
 
 
 def schema_listing(src: RawSource) -> DataFrame:
-    """Ordered column names and types of each stored raw table."""
-    frames = [profile.schema_listing(src.spark, src.raw(t).schema, t) for t in RAW_TABLES]
+    """Ordered columns of each raw table as stored, with their declared types."""
+    frames = [profile.schema_listing(src.spark, src.stored_columns(t), t) for t in RAW_TABLES]
     return profile.union_all(frames).orderBy("table", "position")
 
 

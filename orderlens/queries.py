@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import cleaning, customers, explore, forecast, jobs, kpis, lateness, master, quality, rejects, sellers, stats
+from orderlens.plans import baskets, cleaning, customers, explore, forecast, fulfilment, jobs, kpis, lateness, master, quality, rejects, sellers, stats
 from orderlens.session import job_dir, store
 from orderlens.streaming import monthly_kpis, order_master as master_stream
 from orderlens.sources.load import RawSource
+from orderlens.sources.schemas import ORDER_ITEMS
 
 
 def source(spark: SparkSession, input_dir: str) -> RawSource:
@@ -440,6 +441,17 @@ def late_delivery_risk(spark: SparkSession, input_dir: str) -> DataFrame:
     return lateness.late_delivery_risk(store(tables(spark, input_dir).master.select(*columns), "master"))
 
 
+def order_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Open and overdue orders at the end of each day, by the step they wait for."""
+    return fulfilment.order_backlog(cleaning.clean_orders(source(spark, input_dir)))
+
+
+def bought_together(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pairs of products in the same delivered order, and how much more often than by chance."""
+    src = source(spark, input_dir)
+    return baskets.bought_together(cleaning.clean_orders(src), src.loaded(ORDER_ITEMS))
+
+
 def payment_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders whose payments and value do not agree."""
     t = tables(spark, input_dir)

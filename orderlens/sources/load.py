@@ -144,6 +144,13 @@ class RawSource:
             return read_csv_table(self.spark, self.path(table), schema)
         return self.spark.read.schema(schema).format(self.fmt).load(self.path(table))
 
+    def stored_columns(self, table: str) -> T.StructType:
+        """The columns that the table's files have, in their order, with the declared type where there is one."""
+        reader = self.spark.read.format(self.fmt)
+        stored = reader.load(self.path(table)) if self.fmt != "csv" else normalize_columns(reader.option("header", True).load(self.path(table)))
+        declared = {f.name: f for f in RAW_SCHEMAS[table].fields}
+        return T.StructType([declared.get(f.name, f) for f in stored.schema.fields])
+
     def loaded(self, table: str) -> DataFrame:
         """The table after the load rule."""
         return apply_load_rule(self.raw(table), DATE_COLUMNS.get(table, ()))
