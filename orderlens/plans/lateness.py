@@ -27,6 +27,12 @@ PRIOR_PARCELS = 20  # a lane's mean travel time counts this many parcels of the
 FEATURES = ("spare", "spare_short", "spare_long", "late_already", "log_spare", "to_carrier", "travel", "freight", "items")
 
 
+def latest_months(master: DataFrame, months: int) -> list[str]:
+    """The latest purchase months that have orders, newest first."""
+    found = master.select("order_purchase_month").where("order_purchase_month IS NOT NULL").distinct()
+    return [r[0] for r in found.orderBy(F.desc("order_purchase_month")).limit(months).collect()]
+
+
 def orders_at_hand_over(master: DataFrame) -> DataFrame:
     """One row per order that the carrier has taken over, with the columns known then and its outcome so far."""
     taken = master.where("order_id IS NOT NULL AND order_delivered_carrier_date IS NOT NULL AND order_purchase_month IS NOT NULL")
@@ -58,7 +64,7 @@ def late_delivery_risk(master: DataFrame, months: int = 3) -> DataFrame:
 
     Without earlier deliveries of both kinds to learn from, every order gets the smoothed share of late ones.
     """
-    latest = [r[0] for r in master.select("order_purchase_month").where("order_purchase_month IS NOT NULL").distinct().orderBy(F.desc("order_purchase_month")).limit(months).collect()]
+    latest = latest_months(master, months)
     if not latest:
         return master.select("order_id", F.lit(0.5).alias("late_probability")).limit(0)
     orders = store(orders_at_hand_over(master), "hand-over")

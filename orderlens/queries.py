@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import baskets, cleaning, customers, explore, forecast, fulfilment, jobs, kpis, lateness, master, quality, rejects, sellers, stats
+from orderlens.plans import baskets, cleaning, customers, explore, forecast, fulfilment, jobs, kpis, lateness, master, promise, quality, rejects, sellers, stats
 from orderlens.session import job_dir, store
 from orderlens.streaming import monthly_kpis, order_master as master_stream
 from orderlens.sources.load import RawSource
@@ -441,6 +441,12 @@ def late_delivery_risk(spark: SparkSession, input_dir: str) -> DataFrame:
     return lateness.late_delivery_risk(store(tables(spark, input_dir).master.select(*columns), "master"))
 
 
+def delivery_promise(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Days within which each recent order can be promised to arrive, nine times in ten."""
+    columns = ("order_id", *promise.AT_PURCHASE, *promise.OUTCOME)
+    return promise.delivery_promise(store(tables(spark, input_dir).master.select(*columns), "master"))
+
+
 def order_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
     """Open and overdue orders at the end of each day, by the step they wait for."""
     return fulfilment.order_backlog(cleaning.clean_orders(source(spark, input_dir)))

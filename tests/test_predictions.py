@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens import queries as Q
-from orderlens.plans import forecast, lateness
+from orderlens.plans import forecast, lateness, promise
 from orderlens.session import store
 
 
@@ -44,6 +45,38 @@ def test_risk_without_history(master):
     assert lateness.late_delivery_risk(master.limit(0)).collect() == []
 
 
+def test_promises_are_kept_and_early(master):
+    promised = {r.order_id: r.promised_days for r in promise.delivery_promise(master).collect()}
+    recent = F.col("order_purchase_month") >= "2024-03"
+    assert promised.keys() == {r.order_id for r in master.where(recent).select("order_id").collect()}
+    assert min(promised.values()) > 0
+    arrived = master.where("is_delivered = 1 AND delivery_days IS NOT NULL")
+    taken = {r.order_id: r.delivery_days for r in arrived.where(recent).collect()}
+    days, said = np.array(list(taken.values())), np.array([promised[i] for i in taken])
+    assert len(days) > 2000 and 0.87 <= (days <= said).mean() <= 0.93
+
+    def cost(promises):
+        return (9 * np.maximum(days - promises, 0) + np.maximum(promises - days, 0)).sum()
+
+    earlier = [r.delivery_days for r in arrived.where(~recent).select("delivery_days").collect()]
+    assert cost(said) <= 0.98 * cost(np.quantile(earlier, 0.9))
+
+
+def test_promises_use_only_what_is_known_at_purchase(master):
+    later = ("order_status", "review_score", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date", "delivery_days")
+    recent = F.col("order_purchase_month") >= "2024-03"
+    changed = master.withColumns({c: F.when(~recent, F.col(c)) for c in later}).withColumn("is_delivered", F.when(recent, 0).otherwise(F.col("is_delivered")))
+    before, after = ({r.order_id: r.promised_days for r in promise.delivery_promise(m).collect()} for m in (master, changed))
+    assert before == pytest.approx(after, abs=1e-9)
+
+
+def test_promises_without_history(master):
+    one_month = master.where("order_purchase_month = '2024-05'")
+    promised = {r.order_id: r.promised_days for r in promise.delivery_promise(one_month).collect()}
+    assert len(promised) == one_month.select("order_id").distinct().count() and min(promised.values()) >= 1
+    assert promise.delivery_promise(master.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("cut", ["2024-01", "2024-03"])
 def test_forecasts_are_no_worse_than_the_recent_mean(master, cut):
     delivered = master.where("order_status = 'delivered'")
