@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.text import strip_whitespace
 from orderlens.functions.timefmt import calendar_columns, parse_timestamp_text
@@ -54,9 +55,12 @@ def _purchase_month(orders: DataFrame) -> DataFrame:
 
 def read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """Everything landed so far for a streamed table; empty (same schema) before its first batch."""
-    schema = RAW_SCHEMAS[table]
+    return _read_or_empty(spark, f"{landing_dir}/{table}", RAW_SCHEMAS[table])
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(f"{landing_dir}/{table}")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -131,7 +135,10 @@ class MonthlyKpiStream:
     def _handler(self, table: str):
         def handle(batch: DataFrame, epoch_id: int) -> None:
             batch.write.mode("append").parquet(f"{self.landing_dir}/{table}")
-            self.refresh(self._affected_months(table, batch))
+            months = self._affected_months(table, batch)
+            # Rows that wait for their order count when it lands.
+            if table == ORDERS or not months.isEmpty():
+                self.refresh(months)
 
         return handle
 
@@ -157,18 +164,20 @@ class MonthlyKpiStream:
     def run_available(self) -> None:
         """Process every file available now, then stop (resumes from the checkpoints next time).
 
-        Orders run first so the other streams find their months at once; the
-        result does not depend on it, only the number of refreshes does.
+        Orders run last: rows that arrive with or before their order cost no
+        refresh of their own.  The result does not depend on it, only the number
+        of refreshes does.
         """
         first, *rest = STREAMED_TABLES
-        for q in self.start(available_now=True, tables=(first,)):
-            q.awaitTermination()
         for q in self.start(available_now=True, tables=tuple(rest)):
             q.awaitTermination()
+        for q in self.start(available_now=True, tables=(first,)):
+            q.awaitTermination()
 
     def result(self) -> DataFrame:
         """The monthly KPI table: the latest version of every month."""
-        versions = self.spark.read.parquet(self.output_path)
+        monthly = kpis.kpi_monthly(MarketplaceTables(RawSource(self.spark, self.input_dir, self.fmt)).delivered)
+        versions = _read_or_empty(self.spark, self.output_path, T.StructType([*monthly.schema.fields, T.StructField("version", T.LongType())]))
         cols = [c for c in versions.columns if c not in ("month", "version")]
         latest = versions.groupBy("month").agg(F.max_by(F.struct(*cols), F.col("version")).alias("r"))
         return latest.select("month", *[F.col(f"r.{c}").alias(c) for c in cols]).orderBy("month")

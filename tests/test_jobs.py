@@ -93,3 +93,20 @@ def test_stream_matches_batch_with_late_rows_and_restart(spark, data_root, scrat
     got = restarted.result().collect()
     expected = Q.kpi_monthly(spark, raw).collect()
     assert got == expected
+
+
+def test_a_first_run_computes_the_months_once(spark, data_root, scratch_dir):
+    job = MonthlyKpiStream(spark, f"{data_root}/sf0.001", f"{scratch_dir}/work")
+    job.run_available()
+    assert spark.read.parquet(job.output_path).select("version").distinct().count() == 1
+    assert job.result().collect() == Q.kpi_monthly(spark, f"{data_root}/sf0.001").collect()
+
+
+def test_no_orders_yet_give_no_months(spark, data_root, scratch_dir):
+    for t in RAW_TABLES:
+        if t != "shop_orders":
+            _copy_table(f"{data_root}/sf0.001", scratch_dir, t)
+    os.makedirs(f"{scratch_dir}/shop_orders.parquet")
+    job = MonthlyKpiStream(spark, scratch_dir, f"{scratch_dir}/work")
+    job.run_available()
+    assert job.result().collect() == []
