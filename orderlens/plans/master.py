@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.timefmt import calendar_columns, duration_days
@@ -122,13 +122,20 @@ def build_order_items_fact(items: DataFrame, products: DataFrame, sellers: DataF
 
 def aggregate_order_items(fact: DataFrame) -> DataFrame:
     """Per order: counts, price and freight totals, mean and max price, modal category and seller state."""
+    # Once an order's items are together, the highest rank among its ids is the number of different ones;
+    # counting them in the aggregation would shuffle every item three times.
+    together = fact.where(F.col("order_id").isNotNull()).repartition("order_id")
+    ranks = {
+        f"{c}__rank": F.when(F.col(c).isNotNull(), F.dense_rank().over(Window.partitionBy("order_id").orderBy(F.col(c).asc_nulls_last())))
+        for c in ("product_id", "seller_id")
+    }
     return (
-        fact.where(F.col("order_id").isNotNull())
+        together.withColumns(ranks)
         .groupBy("order_id")
         .agg(
             F.count("order_item_id").alias("item_count"),
-            F.count_distinct("product_id").alias("unique_products"),
-            F.count_distinct("seller_id").alias("unique_sellers"),
+            F.coalesce(F.max("product_id__rank"), F.lit(0)).cast("long").alias("unique_products"),
+            F.coalesce(F.max("seller_id__rank"), F.lit(0)).cast("long").alias("unique_sellers"),
             sum_or_zero("price").alias("total_price"),
             sum_or_zero("freight_value").alias("total_freight"),
             F.avg("price").alias("avg_item_price"),
@@ -144,6 +151,7 @@ def aggregate_payments(payments: DataFrame) -> DataFrame:
     """Per order: record count, total value, max instalments, modal and distinct payment types."""
     return (
         payments.where(F.col("order_id").isNotNull())
+        .repartition("order_id")
         .groupBy("order_id")
         .agg(
             F.count("payment_sequential").alias("payment_records"),

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.text import WHITESPACE, normalize_name
 from orderlens.functions.timefmt import parse_timestamp_text
+from orderlens.session import store
 from orderlens.sources.schemas import DATE_COLUMNS, RAW_SCHEMAS
 
 # Texts that the CSV reader treats as missing values, as spreadsheet and
@@ -118,7 +119,12 @@ def coerce_timestamps(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def apply_load_rule(df: DataFrame, date_columns: Iterable[str] = ()) -> DataFrame:
     """Dedup exact rows, then trim text, then parse dates (in that order)."""
-    return coerce_timestamps(trim_strings(dedup_rows(df)), date_columns)
+    return tidy_values(dedup_rows(df), date_columns)
+
+
+def tidy_values(df: DataFrame, date_columns: Iterable[str] = ()) -> DataFrame:
+    """The load rule for rows of which none repeats another: trim text, then parse dates."""
+    return coerce_timestamps(trim_strings(df), date_columns)
 
 
 @dataclass(frozen=True)
@@ -154,3 +160,19 @@ class RawSource:
     def loaded(self, table: str) -> DataFrame:
         """The table after the load rule."""
         return apply_load_rule(self.raw(table), DATE_COLUMNS.get(table, ()))
+
+
+@dataclass(frozen=True)
+class StoredSource(RawSource):
+    """Raw tables for jobs that go over them several times.
+
+    The first use of a loaded table writes it to the shared folder and later uses read it there, so
+    its rows are compared with each other only once.
+    """
+
+    stored: dict[str, DataFrame] = field(default_factory=dict)
+
+    def loaded(self, table: str) -> DataFrame:
+        if table not in self.stored:
+            self.stored[table] = store(super().loaded(table), f"loaded-{table}")
+        return self.stored[table]

@@ -23,13 +23,14 @@ from pyspark.sql import types as T
 from orderlens.functions.text import strip_whitespace
 from orderlens.plans.master import MarketplaceTables
 from orderlens.session import store
-from orderlens.sources.load import RawSource
-from orderlens.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, RAW_SCHEMAS, REVIEWS
+from orderlens.sources.load import RawSource, dedup_rows, tidy_values
+from orderlens.sources.schemas import CUSTOMERS, DATE_COLUMNS, ORDER_ITEMS, ORDERS, PAYMENTS, RAW_SCHEMAS, REVIEWS
 from orderlens.streaming.monthly_kpis import MonthlyKpiStream
 
 # Orders come last: rows that wait for their order cost no refresh of their own.
 ARRIVING = (CUSTOMERS, ORDER_ITEMS, PAYMENTS, REVIEWS, ORDERS)
 KEYS_BY_CUSTOMER = "order_keys"
+TRIMMED_KEY = "trimmed_key"
 KEYS_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("order_id", T.StringType())])
 
 
@@ -41,8 +42,15 @@ class _TouchedOrders(RawSource):
     orders: DataFrame | None = None
 
     def raw(self, table: str) -> DataFrame:
+        return self._touched_rows(table).drop(TRIMMED_KEY) if table in ARRIVING else super().raw(table)
+
+    def loaded(self, table: str) -> DataFrame:
         if table not in ARRIVING:
-            return super().raw(table)
+            return super().loaded(table)
+        # Equal rows have equal keys, so repeats are found where the search for the keys left the rows.
+        return tidy_values(dedup_rows(self._touched_rows(table)).drop(TRIMMED_KEY), DATE_COLUMNS.get(table, ()))
+
+    def _touched_rows(self, table: str) -> DataFrame:
         keys = self.orders.select("order_id").distinct()
         if table == CUSTOMERS:
             headers = self.stream.landed(ORDERS, keys, "order_id")
@@ -77,7 +85,10 @@ class OrderMasterStream(MonthlyKpiStream):
         rows.withColumn("part", self._part(key)).write.mode("append").partitionBy("part").parquet(f"{self.landing_dir}/{table}")
 
     def landed(self, table: str, keys: DataFrame, key: str) -> DataFrame:
-        """All landed rows of a table with one of the (trimmed) keys; only the parts that hold keys are read."""
+        """All landed rows of a table with one of the (trimmed) keys, which they also have as ``TRIMMED_KEY``.
+
+        Only the parts that hold keys are read.
+        """
         schema = RAW_SCHEMAS.get(table, KEYS_SCHEMA)
         try:
             rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])).parquet(f"{self.landing_dir}/{table}")
@@ -86,8 +97,7 @@ class OrderMasterStream(MonthlyKpiStream):
                 raise
             return self.spark.createDataFrame([], schema)
         rows = rows.where(F.col("part").isin(self._parts_of(keys, key))).drop("part")
-        wanted = keys.select(F.col(key).alias("wanted"))
-        return rows.join(wanted, strip_whitespace(rows[key]) == F.col("wanted"), "left_semi")
+        return rows.withColumn(TRIMMED_KEY, strip_whitespace(key)).join(keys.select(F.col(key).alias(TRIMMED_KEY)), TRIMMED_KEY, "left_semi")
 
     def _touched(self, table: str, batch: DataFrame) -> DataFrame:
         """Ids of the landed orders that a batch adds to."""

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderlens import queries as Q
+from orderlens.plans.master import aggregate_order_items
 from orderlens.sources.schemas import PRODUCT_MEASURES, RAW_SCHEMAS
 
 
@@ -93,3 +94,14 @@ def test_kpi_monthly_counts_repeats(spark, tiny):
     rows = {r.month: r for r in Q.kpi_monthly(spark, tiny).collect()}
     assert rows["2024-01"].order_count == 2 and rows["2024-01"].late_delivery_rate == 0.5
     assert rows["2024-02"].order_count == 2 and rows["2024-02"].avg_delivery_days is None
+
+
+def test_different_ids_are_counted_in_one_shuffle(spark):
+    items = [("a", 1, "p", "s"), ("a", 2, "p", "t"), ("a", 3, "q", None), ("a", 4, None, "s"), ("b", 1, None, None), (None, 1, "p", "s")]
+    columns = "order_id string, order_item_id long, product_id string, seller_id string"
+    fact = spark.createDataFrame(items, columns).selectExpr(
+        "*", "1.0D AS price", "1.0D AS freight_value", "'c' AS product_category_name_clean", "'x' AS seller_state", "0 AS product_has_missing_metadata"
+    )
+    rollup = aggregate_order_items(fact)
+    assert sorted((r.order_id, r.item_count, r.unique_products, r.unique_sellers) for r in rollup.collect()) == [("a", 4, 2, 2), ("b", 1, 0, 0)]
+    assert rollup._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2  # the first and the final plan

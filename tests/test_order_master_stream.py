@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from orderlens import queries as Q
 from orderlens.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RAW_TABLES, REVIEWS
-from orderlens.streaming.order_master import ARRIVING, OrderMasterStream
+from orderlens.streaming.order_master import ARRIVING, OrderMasterStream, _TouchedOrders
 
 
 def rows(df):
@@ -43,3 +43,18 @@ def test_any_order_of_arrival_and_a_restart(spark, data_root, scratch_dir):
     assert rows(restarted.result()) == rows(Q.order_master(spark, raw))
     stored = [p for _, folders, _ in os.walk(f"{scratch_dir}/work/order_master") for p in folders if p.startswith("part=")]
     assert len(stored) <= 2 * 4  # the current copy, and what the stopped run left
+
+
+def test_repeated_rows_are_found_without_another_shuffle(spark, data_root, scratch_dir):
+    job = OrderMasterStream(spark, f"{data_root}/sf0.001", f"{scratch_dir}/work", parts=4)
+    job._land(spark.read.parquet(f"{data_root}/sf0.001/order_payments.parquet"), "order_payments", "order_id")
+    orders = spark.read.parquet(f"{data_root}/sf0.001/shop_orders.parquet").select("order_id").distinct()
+    source = _TouchedOrders(spark, job.input_dir, stream=job, orders=orders)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = source.loaded("order_payments")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One for the payments and one for the ids of the orders.
+    assert plan.count("Exchange hashpartitioning") == 2
