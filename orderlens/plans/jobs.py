@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from orderlens.operators.profile import union_all
 from orderlens.plans import explore, kpis, quality, stats
-from orderlens.plans.master import MarketplaceTables, delivered_orders
+from orderlens.plans.master import MarketplaceTables
 from orderlens.sources import sinks
-from orderlens.sources.load import RawSource
+from orderlens.sources.load import RawSource, StoredSource
 
 # Written outputs of the batch job, in order: name -> builder.
 ETL_OUTPUTS: tuple[tuple[str, Callable[[MarketplaceTables], DataFrame]], ...] = (
@@ -29,6 +29,16 @@ ETL_OUTPUTS: tuple[tuple[str, Callable[[MarketplaceTables], DataFrame]], ...] =
     ("products_clean", lambda t: t.products),
     ("zip_geolocation_lookup", lambda t: t.geo_lookup),
 )
+# The same outputs, as attributes of the tables, each after those it is made of.
+PARTS_FIRST = (
+    ("zip_geolocation_lookup", "geo_lookup"),
+    ("customers_clean", "customers"),
+    ("sellers_clean", "sellers"),
+    ("products_clean", "products"),
+    ("order_items_enriched", "item_fact"),
+    ("orders_master", "master"),
+    ("delivered_orders_master", "delivered"),
+)
 SUMMARY_NAME = "etl_summary"
 
 # Fixed notes carried by the run summary document.
@@ -91,21 +101,21 @@ def etl_run(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "pa
     """Load, clean and join the nine raw tables; write the seven outputs and the run summary.
 
     Every output goes to a new run folder and the run is committed only after
-    all of them (see ``orderlens.sources.sinks``).  The order master is written
-    first and read back: the delivered master is a filter of the stored table,
-    so the joins run once and later steps restart from stored files rather
-    than the whole lineage when executors are lost.
+    all of them (see ``orderlens.sources.sinks``).  Each raw table is loaded
+    once, and Parquet outputs that others are made of are written first and
+    read back, so every join runs once and later steps restart from stored
+    files rather than the whole lineage when executors are lost.
     """
-    t = MarketplaceTables(RawSource(spark, input_dir))
+    t = MarketplaceTables(StoredSource(spark, input_dir))
     out = output_dir.rstrip("/")
     run_id = sinks.new_run_id()
-    schemas = {"orders_master": sinks.write_run(t.master, out, run_id, "orders_master", fmt)}
-    stored_master = sinks.read_run(spark, out, run_id, "orders_master", schema=schemas["orders_master"], fmt=fmt)
-    schemas["delivered_orders_master"] = sinks.write_run(
-        delivered_orders(stored_master), out, run_id, "delivered_orders_master", fmt
-    )
-    for name, build in ETL_OUTPUTS[2:]:
-        schemas[name] = sinks.write_run(build(t), out, run_id, name, fmt)
+    schemas = {}
+    for name, part in PARTS_FIRST:
+        schemas[name] = sinks.write_run(getattr(t, part), out, run_id, name, fmt)
+        # The delivered master always comes from the stored one; text formats may change values of the other parts.
+        if fmt == "parquet" or part == "master":
+            setattr(t, part, sinks.read_run(spark, out, run_id, name, schema=schemas[name], fmt=fmt))
+    schemas = {name: schemas[name] for name, _ in ETL_OUTPUTS}
     written = _written_counts(spark, out, run_id, schemas, fmt)
     summary = _run_summary_from_written(t, written)
     sinks.write_run(summary_document(summary).coalesce(1), out, run_id, SUMMARY_NAME, "json")

@@ -11,6 +11,7 @@ import pytest
 from orderlens import queries as Q
 from orderlens.plans import jobs
 from orderlens.sources import sinks
+from orderlens.sources.load import StoredSource
 from orderlens.sources.schemas import RAW_TABLES
 from orderlens.streaming.monthly_kpis import STREAMED_TABLES, MonthlyKpiStream
 
@@ -110,3 +111,11 @@ def test_no_orders_yet_give_no_months(spark, data_root, scratch_dir):
     job = MonthlyKpiStream(spark, scratch_dir, f"{scratch_dir}/work")
     job.run_available()
     assert job.result().collect() == []
+
+
+def test_batch_job_compares_the_rows_of_a_table_once(spark, data_root, scratch_dir, monkeypatch):
+    loads = []
+    plain = StoredSource.__mro__[1].loaded
+    monkeypatch.setattr(StoredSource.__mro__[1], "loaded", lambda self, table: loads.append(table) or plain(self, table))
+    jobs.etl_run(spark, f"{data_root}/sf0.001", f"{scratch_dir}/etl")
+    assert sorted(loads) == sorted(RAW_TABLES)
