@@ -9,7 +9,10 @@ scored by the longest context kept that precedes it.
 The tree grows with the corpus: it holds every word and every sequence that occurs at least
 ``LEAST`` times, in a table that Spark counts and joins.  A sequence can only be that frequent
 if the shorter ones in it are, so each length is counted with the help of a bitmap of the
-shorter ones, whose size is fixed.
+shorter ones, whose size grows with the corpus up to a limit.
+
+A sequence is identified by its context (all but the last symbol) and its suffix (all but the
+first), so one shuffle both counts it and says what it consists of.
 
 Log probabilities add up: a sequence has one weight, which covers its last symbol's gain over
 the shorter context and what the sequence, as a context, leaves to its suffix.  So a text's score is
@@ -25,7 +28,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.hashing import LOWER, WORD_BYTES, chunks, hash_words, mix
@@ -38,7 +41,7 @@ MIN_GAIN = 2.0  # log10 likelihood that a context must gain
 FREQUENT = 1e-6  # sequences with this share of all tokens are sent to every task: at most 1 / FREQUENT of each length
 END = np.uint64(0x2545F4914F6CDD1D)
 STEP = np.uint64(0x9FB21C651E98DF25)
-BITS = 1 << 26
+LEAST_BITS, MOST_BITS = 1 << 26, 1 << 30
 BLOCK = 1 << 15  # bits that Spark's bitmap functions put into one row
 
 Batches = Iterator[pa.RecordBatch]
@@ -59,10 +62,15 @@ class Sequences:
 
 def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether the bit of each hash is set; few other hashes share it."""
-    place = hashes & np.uint64(BITS - 1)
+    place = hashes & np.uint64(len(bitmap) * 8 - 1)
     return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
+def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The hashes of sequences, from those of their contexts and suffixes."""
+    return mix(contexts * STEP + suffixes)
+
+
 def sequences(texts: pa.Array, longest: int) -> list[Sequences]:
     """The sequences of 1 to ``longest`` symbols of each text."""
     words = hash_words(texts, WORD_BYTES, LOWER)
@@ -73,7 +81,7 @@ def sequences(texts: pa.Array, longest: int) -> list[Sequences]:
     found, last = [Sequences(symbols, text, symbols, symbols)], symbols
     for length in range(2, longest + 1):
         hashes = np.zeros_like(symbols)
-        hashes[1:] = mix(last[:-1] * STEP + symbols[1:])
+        hashes[1:] = _joined(last[:-1], last[1:])
         before = np.roll(last, 1)
         found.append(Sequences(hashes, text, before, last).only(place >= length - 1))
         last = hashes
@@ -99,62 +107,70 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _count(texts: DataFrame, space: Workspace, length: int, shorter: np.ndarray) -> DataFrame:
-    """(hash, context, suffix, n) of the frequent sequences of one length, whose parts are in the bitmap ``shorter``.
-
-    Most sequences are rare, so only hashes are counted first; a second pass looks up what the frequent ones consist of.
-    """
+    """(context, suffix, n) of the frequent sequences of one length, whose parts are in the bitmap ``shorter``."""
 
     def likely(found: Sequences) -> list[np.ndarray]:
-        hashes = found.hashes[_in_bitmap(shorter, found.contexts) & _in_bitmap(shorter, found.suffixes)]
-        return list(np.unique(hashes, return_counts=True))
-
-    counts = _map_sequences(texts, length, "hash bigint, n bigint", likely).groupBy("hash").agg(F.sum("n").alias("n"))
-    counts = space.save(counts.where(F.col("n") >= LEAST))
-    frequent = _bitmap(counts)
+        found = found.only(_in_bitmap(shorter, found.contexts) & _in_bitmap(shorter, found.suffixes))
+        _, at, n = np.unique(found.hashes, return_index=True, return_counts=True)
+        return [found.contexts[at], found.suffixes[at], n]
 
-    def parts(found: Sequences) -> list[np.ndarray]:
-        found = found.only(_in_bitmap(frequent, found.hashes))
-        hashes, at = np.unique(found.hashes, return_index=True)
-        return [hashes, found.contexts[at], found.suffixes[at]]
+    counts = _map_sequences(texts, length, "context bigint, suffix bigint, n bigint", likely)
+    return space.save(counts.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST))
 
-    made_of = _map_sequences(texts, length, "hash bigint, context bigint, suffix bigint", parts).distinct()
-    return space.save(made_of.join(counts, "hash"))
 
-
-def _bitmap(table: DataFrame) -> np.ndarray:
-    """Which of the ``BITS`` remainders the hashes of a table have, eight to a byte."""
-    place = table.selectExpr(f"hash & {BITS - 1} AS place").selectExpr(f"place div {BLOCK} AS block", f"place % {BLOCK} AS bit")
-    bits = np.zeros(BITS // 8, np.uint8)
-    for r in place.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
+def _bitmap(table: DataFrame, tokens: int) -> np.ndarray:
+    """Which remainders the hashes of a table have, eight to a byte; about two bits for each token of the corpus."""
+    size = min(MOST_BITS, max(LEAST_BITS, 1 << (2 * tokens - 1).bit_length() if tokens else 0))
+    place = table.selectExpr(f"hash & {size - 1} AS place").selectExpr(f"place div {BLOCK} AS block", f"cast(place % {BLOCK} AS int) AS bit")
+    bits = np.zeros(size // 8, np.uint8)
+    # Places are shuffled before they become bits: a task's own bitmap would be as large as the whole one.
+    for r in place.repartition("block").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
         bits[r["block"] * BLOCK // 8 : (r["block"] + 1) * BLOCK // 8] = np.frombuffer(r["bits"], np.uint8)
     return bits
 
 
-def _grow(space: Workspace, counts: DataFrame, parent: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _with_hashes(batches: Batches) -> Batches:
+    """Rows (hash, n, p, gain) of sequences, and one (hash, n, null, gain) for each context that was kept."""
+    for batch in batches:
+        contexts, suffixes = (np.asarray(batch[c]).view(np.uint64) for c in ("context", "suffix"))
+        hashes = pa.array(_joined(contexts, suffixes).view(np.int64))
+        yield pa.RecordBatch.from_arrays([hashes, batch["n"], batch["p"], batch["gain"]], ["hash", "n", "p", "gain"])
+        left = batch.filter(batch["left"].is_valid())
+        nothing = pa.nulls(left.num_rows, pa.float64())
+        yield pa.RecordBatch.from_arrays([left["context"], left["size"], nothing, left["left"]], ["hash", "n", "p", "gain"])
+
+
+def _grow(space: Workspace, counts: DataFrame, parent: DataFrame) -> DataFrame:
     """The next length of the tree, from its counts and the length before (hash, n, p).
 
     Returns (hash, n, p, gain): the probability of a sequence's last symbol, and its log10 weight over
-    the shorter context; and (hash, left): the kept contexts with the log10 share left to their suffix.
+    the shorter context.  Rows without p belong to the kept contexts: the log10 share left to their suffix.
     """
-    sizes = parent.select(F.col("hash").alias("context"), F.col("n").alias("size"))
-    contexts = counts.groupBy("context").agg(F.sum("n").alias("seen")).join(sizes, "context")
-    contexts = contexts.withColumn("left", (F.col("size") - F.col("seen") + BACKOFF) / (F.col("size") + BACKOFF))
-    shorter = parent.select(F.col("hash").alias("suffix"), F.col("p").alias("q"))
-    rows = counts.join(contexts, "context").join(shorter, "suffix")
-    rows = space.save(rows.withColumn("p", F.col("n") / (F.col("size") + BACKOFF) + F.col("left") * F.col("q")))
-    gain = F.sum(F.col("n") * F.log10(F.col("p") / F.col("q"))) + F.first((F.col("size") - F.col("seen")) * F.log10("left"))
-    kept = space.save(rows.groupBy("context").agg(gain.alias("gain"), F.first("left").alias("left")).where(F.col("gain") >= MIN_GAIN).select("context", F.log10("left").alias("log_left")))
-    level = rows.join(kept, "context", "left").select(
-        "hash", "n",
-        F.when(F.col("log_left").isNull(), F.col("q")).otherwise(F.col("p")).alias("p"),
-        F.coalesce(F.log10(F.col("p") / F.col("q")) - F.col("log_left"), F.lit(0.0)).alias("gain"),
+    rows = space.save(counts.join(parent.selectExpr("hash AS suffix", "p AS q"), "suffix"))
+    space.drop(counts)
+    context = Window.partitionBy("context")
+    grown = rows.join(parent.selectExpr("hash AS context", "n AS size"), "context")
+    grown = grown.withColumns({"unseen": F.col("size") - F.sum("n").over(context), "first": F.min("suffix").over(context)})
+    grown = grown.withColumn("share", (F.col("unseen") + BACKOFF) / (F.col("size") + BACKOFF))
+    grown = grown.withColumn("smoothed", F.col("n") / (F.col("size") + BACKOFF) + F.col("share") * F.col("q"))
+    gain = F.sum(F.col("n") * F.log10(F.col("smoothed") / F.col("q"))).over(context) + F.col("unseen") * F.log10("share")
+    grown = grown.withColumn("kept", gain >= MIN_GAIN).select(
+        "context", "suffix", "n", "size",
+        F.when(F.col("kept"), F.col("smoothed")).otherwise(F.col("q")).alias("p"),
+        F.when(F.col("kept"), F.log10(F.col("smoothed") / F.col("q")) - F.log10("share")).otherwise(0.0).alias("gain"),
+        F.when(F.col("kept") & (F.col("suffix") == F.col("first")), F.log10("share")).alias("left"),
     )
-    return space.save(level), kept.select(F.col("context").alias("hash"), F.col("log_left").alias("left"))
+    level = space.save(grown.mapInArrow(_with_hashes, "hash bigint, n bigint, p double, gain double"))
+    space.drop(rows)
+    return level
 
 
 @dataclass
 class SuffixTree:
-    """``weights`` has hash, n, word (1 for single words), base (log10 of n + 1 for words, else 0) and extra of each sequence."""
+    """``weights`` has hash, n, word (1 for single words), base (log10 of n + 1 for words, else 0) and extra.
+
+    The weight of a sequence is the sum of its rows: one for the sequence, one more if it is a context.
+    """
 
     weights: DataFrame
     tokens: int
@@ -165,19 +181,13 @@ def learn(texts: DataFrame, space: Workspace) -> SuffixTree:
     """Count the sequences of a column ``text`` and keep the contexts that help."""
     words = space.save(_count_words(texts))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    weights = [words.select("hash", "n", F.lit(1).alias("word"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("extra"))]
     level = words.where(F.col("n") >= LEAST).withColumn("p", (F.col("n") + 1) / (tokens + kinds + 1))
-    levels = [words.select("hash", "n", F.lit(0.0).alias("gain"))]
-    bitmap = _bitmap(level)
     for length in range(2, DEPTH + 2):
-        counts = _count(texts, space, length, bitmap)
-        level, kept = _grow(space, counts, level)
-        bitmap = _bitmap(level)
-        levels[-1] = levels[-1].join(kept, "hash", "left").select("hash", "n", (F.col("gain") + F.coalesce("left", F.lit(0.0))).alias("gain"))
-        levels.append(level.select("hash", "n", "gain"))
-    first, *longer = levels
-    weights = [first.select("hash", "n", F.lit(1).alias("word"), F.log10(F.col("n") + 1).alias("base"), F.col("gain").alias("extra"))]
-    weights += [t.where("gain <> 0").select("hash", "n", F.lit(0).alias("word"), F.lit(0.0).alias("base"), F.col("gain").alias("extra")) for t in longer]
-    return SuffixTree(space.save(reduce(DataFrame.unionAll, weights)), tokens, kinds)
+        grown = _grow(space, _count(texts, space, length, _bitmap(level, tokens)), level)
+        weights.append(grown.where("gain <> 0").select("hash", "n", F.lit(0).alias("word"), F.lit(0.0).alias("base"), F.col("gain").alias("extra")))
+        level = grown.where("p IS NOT NULL")
+    return SuffixTree(reduce(DataFrame.unionAll, weights), tokens, kinds)
 
 
 def _look_up(rows: DataFrame, frequent: pa.Table, others: np.ndarray) -> DataFrame:
@@ -225,7 +235,8 @@ def score_texts(docs: DataFrame, training: str = "true", id_col: str = "doc_id",
     space = Workspace(docs.sparkSession, "suffix-tree")
     tree = learn(id_and_text(docs.where(training), id_col, text_col), space)
     often = F.col("n") >= FREQUENT * tree.tokens
-    frequent, others = tree.weights.where(often).toArrow(), _bitmap(tree.weights.where(~often).where("word = 0"))
+    frequent = tree.weights.where(often).groupBy("hash").agg(*[F.sum(c).alias(c) for c in ("word", "base", "extra")]).toArrow()
+    others = _bitmap(tree.weights.where(~often).where("word = 0"), tree.tokens)
     looked_up = space.save(_look_up(id_and_text(docs, id_col, text_col), frequent, others))
     rest = looked_up.select("row", F.explode("others").alias("hash")).join(tree.weights.where(~often), "hash")
     rest = rest.groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("word", "base", "extra")])

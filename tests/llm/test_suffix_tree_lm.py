@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.llm import suffix_tree_lm
 from orderlens.llm.suffix_tree_lm import BACKOFF, DEPTH, MIN_GAIN
+from orderlens.llm.tables import Workspace
 
 
 def symbols(text: str | None) -> tuple[str, ...]:
@@ -82,3 +85,19 @@ def test_probabilities_add_up_and_word_order_matters():
 def test_held_out_texts_score_above_word_frequencies(spark, data_root):
     rows = suffix_tree_lm.document_scores(spark, f"{data_root}/sf0.1").where("held_out").agg({"score": "sum", "base_score": "sum"}).first()
     assert rows["sum(score)"] > rows["sum(base_score)"]
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    saved = Workspace(spark, "test").save(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    deadline = time.monotonic() + 20  # executors remove them in the background
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert saved.count() == 7
