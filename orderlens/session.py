@@ -19,6 +19,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Most ids are hexadecimal text, which Spark's default codec leaves at twice the size.
+COMPRESSION = "zstd"
+
 
 def build_session(app_name: str = "orderlens", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings (``conf`` overrides them)."""
@@ -64,7 +67,7 @@ def store(df: DataFrame, prefix: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, prefix)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=COMPRESSION)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

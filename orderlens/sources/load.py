@@ -157,22 +157,40 @@ class RawSource:
         declared = {f.name: f for f in RAW_SCHEMAS[table].fields}
         return T.StructType([declared.get(f.name, f) for f in stored.schema.fields])
 
+    def distinct(self, table: str) -> DataFrame:
+        """The stored rows without exact repeats."""
+        return dedup_rows(self.raw(table))
+
     def loaded(self, table: str) -> DataFrame:
         """The table after the load rule."""
-        return apply_load_rule(self.raw(table), DATE_COLUMNS.get(table, ()))
+        return tidy_values(self.distinct(table), DATE_COLUMNS.get(table, ()))
 
 
 @dataclass(frozen=True)
 class StoredSource(RawSource):
     """Raw tables for jobs that go over them several times.
 
-    The first use of a loaded table writes it to the shared folder and later uses read it there, so
-    its rows are compared with each other only once.
+    The rows of a table are compared with each other only once, at its first use.  Equal rows have
+    equal hashes, so a shuffle of the hashes finds the rows that may repeat.  If they are few, only
+    they are compared in full and stored, and every use reads the others from the table itself.
+    Otherwise, and for small tables, the whole table is stored without its repeats.
     """
 
+    few: int = 100_000  # rows of a small table, and hashes that may be sent to every task
     stored: dict[str, DataFrame] = field(default_factory=dict)
 
+    def distinct(self, table: str) -> DataFrame:
+        rows = self.raw(table)
+        if rows.count() <= self.few:
+            return store(dedup_rows(rows), f"distinct-{table}")
+        hashed = rows.withColumn("__hash", F.xxhash64(*rows.columns))
+        repeated = store(hashed.groupBy("__hash").count().where("count > 1").select("__hash"), f"repeated-{table}")
+        if repeated.count() > self.few:
+            return store(dedup_rows(rows), f"distinct-{table}")
+        single, several = (hashed.join(F.broadcast(repeated), "__hash", how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+        return single.unionAll(store(dedup_rows(several), f"distinct-{table}"))
+
     def loaded(self, table: str) -> DataFrame:
         if table not in self.stored:
-            self.stored[table] = store(super().loaded(table), f"loaded-{table}")
+            self.stored[table] = super().loaded(table)
         return self.stored[table]

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.session import COMPRESSION
+
 COMMIT_LOG = "_runs"
 
 
@@ -40,6 +42,8 @@ def write_run(df: DataFrame, base_dir: str, run_id: str, output: str, fmt: str =
     if fmt == "csv":
         writer = writer.option("header", True).option("escape", '"')
         writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    if fmt == "parquet":
+        writer = writer.option("compression", COMPRESSION)
     writer.format(fmt).save(run_path(base_dir, run_id, output))
     return df.schema
 

@@ -11,8 +11,8 @@ import pytest
 from orderlens import queries as Q
 from orderlens.plans import jobs
 from orderlens.sources import sinks
-from orderlens.sources.load import StoredSource
-from orderlens.sources.schemas import RAW_TABLES
+from orderlens.sources.load import RawSource, StoredSource
+from orderlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from orderlens.streaming.monthly_kpis import STREAMED_TABLES, MonthlyKpiStream
 
 
@@ -119,3 +119,23 @@ def test_batch_job_compares_the_rows_of_a_table_once(spark, data_root, scratch_d
     monkeypatch.setattr(StoredSource.__mro__[1], "loaded", lambda self, table: loads.append(table) or plain(self, table))
     jobs.etl_run(spark, f"{data_root}/sf0.001", f"{scratch_dir}/etl")
     assert sorted(loads) == sorted(RAW_TABLES)
+
+
+@pytest.mark.parametrize("few", [0, 5, 100])
+def test_a_stored_source_drops_exact_repeats_only(spark, scratch_dir, few):
+    zero, minus = (1, 0.0, 2.0, "a", None), (1, -0.0, 2.0, "a", None)
+    rows = [zero, minus, (1, 0.0, 2.0, None, "a"), (None,) * 5, (None,) * 5, (2, float("nan"), 1.0, " b", "X"), (2, float("nan"), 1.0, " b", "X"), (2, 1.0, 1.0, "b", "X")]
+    spark.createDataFrame(rows, RAW_SCHEMAS["geo_points"]).write.parquet(f"{scratch_dir}/geo_points.parquet")
+    got = StoredSource(spark, scratch_dir, few=few).loaded("geo_points")
+    expected = RawSource(spark, scratch_dir).loaded("geo_points")
+    assert got.count() == 5 and got.schema == expected.schema
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_rows_that_repeat_nothing_are_not_copied(spark, scratch_dir):
+    rows = [(f"order {i % 99}", *["x"] * 7) for i in range(100)]
+    spark.createDataFrame(rows, RAW_SCHEMAS["shop_orders"]).write.parquet(f"{scratch_dir}/shop_orders.parquet")
+    loaded = StoredSource(spark, scratch_dir, few=10).loaded("shop_orders")
+    # The list of repeated hashes is no copy of rows.
+    copied = [f for f in loaded.inputFiles() if not f.startswith(f"file://{scratch_dir}/") and "/repeated-" not in f]
+    assert loaded.count() == 99 and spark.read.parquet(*copied).count() == 1
