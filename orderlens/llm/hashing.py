@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 SPACE = b" \t\n\v\f\r"
 
 _WORD_BASE = 0xD6E8FEB86659FD93

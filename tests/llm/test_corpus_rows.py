@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from orderlens.llm import (
     decontamination,
+    hashing,
     language_id,
     ngram_join,
     page_text,
@@ -343,3 +345,17 @@ def test_long_texts_reach_workers_in_bounded_batches(spark):
     found = [r["n"] for r in id_and_text(docs, "doc_id", "text").mapInArrow(measure, "n long").collect()]
     assert sum(found) >= 24 * size
     assert max(found) <= BATCH_BYTES + 2 * size
+
+
+def test_hashing_a_batch_takes_little_memory():
+    batch = pa.record_batch({"text": ["one two three " * 700] * 400})
+
+    def run():
+        return sum(len(hashing.hash_words(part.column("text")).hashes) for part in hashing.chunks(batch))
+
+    run()  # fills the tables that are kept between calls
+    tracemalloc.start()
+    assert run() == 3 * 700 * 400
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 << 20
