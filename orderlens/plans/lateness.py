@@ -8,14 +8,14 @@ order can reach its own or another score.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.timefmt import duration_days
-from orderlens.session import store
+from orderlens.session import new_work_dir, store
 
 HAND_OVER = (
     "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date", "order_estimated_delivery_date",
@@ -77,5 +77,8 @@ def late_delivery_risk(master: DataFrame, months: int = 3) -> DataFrame:
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     learned = vectors.transform(_features(history, history)).select("features", F.col("is_late_delivery").cast("double").alias("label"))
     model = LogisticRegression(maxIter=100, regParam=1e-4).fit(store(learned, "late-deliveries"))
-    found = model.transform(vectors.transform(_features(scored, history)).select("order_id", "features"))
+    # A fitted model keeps its training summary, and with it the session, which tasks cannot receive; a saved one does not.
+    path = new_work_dir(master.sparkSession, "late-delivery-model")
+    model.save(path)
+    found = LogisticRegressionModel.load(path).transform(vectors.transform(_features(scored, history)).select("order_id", "features"))
     return found.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
