@@ -101,3 +101,22 @@ def test_saved_tables_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffled() - before
     assert saved.count() == 7
+
+
+def test_scored_texts_leave_no_lookups_on_disk(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> dict[str, int]:
+        files = disk.getAllFiles()
+        found = (files.apply(i) for i in range(files.size()))
+        return {name: f.length() for f in found if (name := f.getName()).startswith("shuffle_")}
+
+    random.seed(3)
+    texts = [" ".join(f"w{int(random.paretovariate(0.5)) % 20_000}" for _ in range(200)) for _ in range(2000)]
+    before = shuffled()
+    scored = suffix_tree_lm.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert len(scored.collect()) == len(texts)
+    most, deadline = sum(map(len, texts)) / 20, time.monotonic() + 10  # executors remove files in the background
+    while (left := sum(n for name, n in shuffled().items() if name not in before)) > most and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert left <= most
